@@ -1,7 +1,9 @@
 """Gateway requests: routing, typed fields and payload shape.
 
-Bodies are parsed once to VARIANT; every later step reads typed fields
-from that column, so the JSON text is decoded a single time per request.
+Bodies are parsed once to VARIANT, the top-level object is opened once
+into a ``map<string, variant>``, and every later step reads typed fields
+from the projected columns.  The projections are staged so that each JSON
+value is decoded a single time per request.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from stockledger.functions import payload as P
 from stockledger.functions.text import first_forwarded
 from stockledger.policy import UNKNOWN_IP
 
+_FIELDS = ("userId", "pin", "token", "op", "table", "values", "match", "onConflict")
+
 
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Route every request and pull out its caller, credentials and command.
@@ -21,42 +25,47 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     string token, op not ``login``), else ``pin``.  Command fields are null
     outside the token and pin routes.
     """
-    v = P.parse(F.col("body"))
-    df = raw.withColumn("_v", v)
-    obj = P.json_type(F.col("_v")) == "OBJECT"
-    tok = P.as_string(P.field(F.col("_v"), "token"))
-    op = P.as_string(P.field(F.col("_v"), "op"))
+    s1 = raw.select("seq", "ts", "method", "has_auth", "forwarded_for", "body",
+                    F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+                    .alias("_m"))
+    s2 = s1.select("seq", "ts", "method", "has_auth", "forwarded_for", "body",
+                   F.col("_m").isNotNull().alias("_obj"),
+                   *[F.col("_m").getItem(k).alias("_f_" + k) for k in _FIELDS])
+    s3 = s2.select("*", P.as_string(F.col("_f_token")).alias("_token"),
+                   P.as_string(F.col("_f_op")).alias("_op"),
+                   P.json_type(F.col("_f_userId")).alias("_uid_t"),
+                   P.json_type(F.col("_f_values")).alias("_values_t"))
     route = (F.when(F.col("method") == "OPTIONS", "preflight")
              .when(~F.col("method").eqNullSafe("POST"), "bad_method")
              .when(~F.col("has_auth").eqNullSafe(True), "no_auth")
-             .when(F.col("body").isNull() | F.col("_v").isNull() | ~obj, "bad_json")
-             .when(tok.isNotNull() & (tok != "") & ~op.eqNullSafe("login"), "token")
+             .when(F.col("body").isNull() | ~F.col("_obj"), "bad_json")
+             .when(F.col("_token").isNotNull() & (F.col("_token") != "")
+                   & ~F.col("_op").eqNullSafe("login"), "token")
              .otherwise("pin"))
-    df = df.withColumn("route", route)
+    s4 = s3.withColumn("route", route)
     cmd = F.col("route").isin("token", "pin")
-    uid_v = P.field(F.col("_v"), "userId")
-    uid_t = P.json_type(uid_v)
-    uid_num = P.exact_number(uid_v, "bigint", 0)
-    uid_text = P.as_string(uid_v)
-    user_id = (F.when(uid_t == "NUMBER", F.when(uid_num != 0, uid_num))
-               .when(uid_t == "STRING",
+    uid = F.col("_f_userId")
+    uid_num = P.exact_number(uid, "bigint", 0)
+    uid_text = F.try_variant_get(uid, "$", "string")
+    user_id = (F.when(F.col("_uid_t") == "NUMBER", F.when(uid_num != 0, uid_num))
+               .when(F.col("_uid_t") == "STRING",
                      F.when(uid_text.rlike(r"\A[0-9]+\z"), uid_text.try_cast("bigint"))))
-    values = P.field(F.col("_v"), "values")
-    vt = P.json_type(values)
-    n_values = (F.when(vt == "OBJECT", F.lit(1))
-                .when(vt == "ARRAY", F.size(P.as_variant_array(values))).otherwise(F.lit(0)))
+    n_values = (F.when(F.col("_values_t") == "OBJECT", F.lit(1))
+                .when(F.col("_values_t") == "ARRAY",
+                      F.size(F.try_variant_get(F.col("_f_values"), "$", "array<variant>")))
+                .otherwise(F.lit(0)))
     when_cmd = lambda c: F.when(cmd, c)
-    return df.select(
+    return s4.select(
         "seq", "ts", "route", first_forwarded(F.col("forwarded_for"), UNKNOWN_IP).alias("ip"),
         when_cmd(user_id).alias("user_id"),
-        when_cmd(P.as_string(P.field(F.col("_v"), "pin"))).alias("pin"),
-        when_cmd(tok).alias("token"),
-        when_cmd(op).alias("op"),
-        when_cmd(P.as_string(P.field(F.col("_v"), "table"))).alias("table_name"),
+        when_cmd(P.as_string(F.col("_f_pin"))).alias("pin"),
+        when_cmd(F.col("_token")).alias("token"),
+        when_cmd(F.col("_op")).alias("op"),
+        when_cmd(P.as_string(F.col("_f_table"))).alias("table_name"),
         F.coalesce(when_cmd(n_values), F.lit(0)).cast("int").alias("n_values"),
-        when_cmd(values).alias("values_v"),
-        when_cmd(P.field(F.col("_v"), "match")).alias("match_v"),
-        when_cmd(P.field(F.col("_v"), "onConflict")).alias("on_conflict_v"),
+        when_cmd(F.col("_f_values")).alias("values_v"),
+        when_cmd(F.col("_f_match")).alias("match_v"),
+        when_cmd(F.col("_f_onConflict")).alias("on_conflict_v"),
         "body",
     )
 

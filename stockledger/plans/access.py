@@ -9,6 +9,7 @@ from stockledger.operators import access, attempts, lockouts, sessions
 from stockledger.operators.graph import connected_components
 from stockledger.operators.requests import COMMAND_COLUMNS, parse_requests
 from stockledger.policy import IP_FAILURE_LIMIT, UNKNOWN_IP, USER_FAILURE_LIMIT
+from stockledger.session import checkpoint_dir
 from stockledger.sources.tables import Tables
 
 LIVE_AS_OF = "2026-07-01 00:00:00"
@@ -138,13 +139,22 @@ def session_constraint_check(spark: SparkSession, root: str) -> DataFrame:
 
 # --- gateway requests ---------------------------------------------------------
 
-def parsed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return parse_requests(Tables(spark, root).gateway_requests)
+def commands(t: Tables) -> DataFrame:
+    """The typed command table, materialised once in the shared checkpoint folder.
+
+    Every request body is decoded a single time; downstream steps read the
+    typed columns, and the optimizer cannot push their filters back into
+    the JSON decoding.
+    """
+    def build(tt: Tables) -> DataFrame:
+        checkpoint_dir(tt.spark)
+        return parse_requests(tt.gateway_requests).checkpoint(eager=True)
+    return t.derived("commands", build)
 
 
 def ingest_gateway_requests(spark: SparkSession, root: str) -> DataFrame:
     """Typed commands with route, caller, client address and payload size."""
-    return parsed_requests(spark, root).select(*COMMAND_COLUMNS)
+    return parse_requests(Tables(spark, root).gateway_requests).select(*COMMAND_COLUMNS)
 
 
 def _logins(parsed: DataFrame) -> DataFrame:
@@ -156,18 +166,18 @@ def _logins(parsed: DataFrame) -> DataFrame:
 def check_pin_strict(spark: SparkSession, root: str) -> DataFrame:
     """Hash-only credential check of every login request."""
     t = Tables(spark, root)
-    return access.check_pin_strict(_logins(parse_requests(t.gateway_requests)), t.staff)
+    return access.check_pin_strict(_logins(commands(t)), t.staff)
 
 
 def check_pin_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Migration-era and rollback credential checks of every login request."""
     t = Tables(spark, root)
-    return access.check_pin_fallback(_logins(parse_requests(t.gateway_requests)), t.staff)
+    return access.check_pin_fallback(_logins(commands(t)), t.staff)
 
 
 def gateway_lockout_replay(t: Tables, parsed: DataFrame | None = None):
     """(verdicts, attempt log) of every PIN-route request under the gateway throttle."""
-    p = parse_requests(t.gateway_requests) if parsed is None else parsed
+    p = commands(t) if parsed is None else parsed
     pin = p.where(F.col("route") == "pin").select("seq", "ts", "user_id", "pin", "ip", "op")
     hashes = t.staff.select(F.col("id").alias("_sid"), F.col("pin_hash").alias("_hash"))
     pin = pin.join(hashes, pin["user_id"] == hashes["_sid"], "left")
@@ -184,7 +194,7 @@ def login_lockout_audit(spark: SparkSession, root: str) -> DataFrame:
 def replay_rpc_lockouts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict of every login request under the database-function policy."""
     t = Tables(spark, root)
-    p = parse_requests(t.gateway_requests)
+    p = commands(t)
     r = p.where((F.col("route") == "pin") & F.col("user_id").isNotNull()
                 & F.col("pin").isNotNull()).select("seq", "ts", "user_id", "pin")
     s = t.staff.select(F.col("id").alias("_sid"), F.col("pin").alias("_pin"),
@@ -206,7 +216,7 @@ def _token_requests(parsed: DataFrame) -> DataFrame:
 
 
 def session_resolution(t: Tables, parsed: DataFrame | None = None, with_sweeps: bool = True):
-    p = parse_requests(t.gateway_requests) if parsed is None else parsed
+    p = commands(t) if parsed is None else parsed
     sweeps = None
     if with_sweeps:
         verdicts, _ = gateway_lockout_replay(t, p)

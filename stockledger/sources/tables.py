@@ -36,3 +36,10 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = scan_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def derived(self, name: str, build):
+        """A table derived once per accessor (for example the typed command table)."""
+        key = "derived:" + name
+        if key not in self._cache:
+            self._cache[key] = build(self)
+        return self._cache[key]
