@@ -176,13 +176,24 @@ def check_pin_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gateway_lockout_replay(t: Tables, parsed: DataFrame | None = None):
-    """(verdicts, attempt log) of every PIN-route request under the gateway throttle."""
-    p = commands(t) if parsed is None else parsed
-    pin = p.where(F.col("route") == "pin").select("seq", "ts", "user_id", "pin", "ip", "op")
-    hashes = t.staff.select(F.col("id").alias("_sid"), F.col("pin_hash").alias("_hash"))
-    pin = pin.join(hashes, pin["user_id"] == hashes["_sid"], "left")
-    ok = F.col("_hash").isNotNull() & (F.col("_hash") == pin_digest("user_id", "pin"))
-    return lockouts.gateway_lockouts(pin, ok)
+    """(verdicts, attempt log) of every PIN-route request under the gateway throttle.
+
+    Computed once per set of tables and checkpointed: sessions, sweeps,
+    authorisation and verdicts all build on the same replay.
+    """
+    def build(tt: Tables):
+        p = commands(tt)
+        pin = p.where(F.col("route") == "pin").select("seq", "ts", "user_id", "pin", "ip", "op")
+        hashes = tt.staff.select(F.col("id").alias("_sid"), F.col("pin_hash").alias("_hash"))
+        pin = pin.join(hashes, pin["user_id"] == hashes["_sid"], "left")
+        ok = F.col("_hash").isNotNull() & (F.col("_hash") == pin_digest("user_id", "pin"))
+        verdicts, log = lockouts.gateway_lockouts(pin, ok)
+        verdicts = verdicts.select("seq", "ts", "user_id", "ip", "op", "verdict").checkpoint(eager=True)
+        log = verdicts.where(F.col("verdict").isin("wrong", "ok")).select(
+            F.col("seq").alias("id"), "user_id", "ip", (F.col("verdict") == "ok").alias("success"),
+            F.col("ts").alias("created_at"))
+        return verdicts, log
+    return t.derived("gateway_replay", build)
 
 
 def login_lockout_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -216,12 +227,16 @@ def _token_requests(parsed: DataFrame) -> DataFrame:
 
 
 def session_resolution(t: Tables, parsed: DataFrame | None = None, with_sweeps: bool = True):
-    p = commands(t) if parsed is None else parsed
-    sweeps = None
-    if with_sweeps:
-        verdicts, _ = gateway_lockout_replay(t, p)
-        sweeps = sessions.first_login_at_or_after(t.shop_sessions, successful_logins(verdicts))
-    return sessions.token_requests_resolved(_token_requests(p), t.shop_sessions, sweeps, t.staff)
+    """Token requests resolved against the session store (memoised per set of tables)."""
+    def build(tt: Tables):
+        p = commands(tt)
+        sweeps = None
+        if with_sweeps:
+            verdicts, _ = gateway_lockout_replay(tt)
+            sweeps = sessions.first_login_at_or_after(tt.shop_sessions, successful_logins(verdicts))
+        r = sessions.token_requests_resolved(_token_requests(p), tt.shop_sessions, sweeps, tt.staff)
+        return r.checkpoint(eager=True) if with_sweeps else r
+    return t.derived("sessions" if with_sweeps else "sessions_unswept", build)
 
 
 def session_token_audit(spark: SparkSession, root: str) -> DataFrame:
