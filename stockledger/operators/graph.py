@@ -2,17 +2,28 @@
 
 Min-label propagation with pointer jumping: each round every node takes
 the smallest label among itself and its neighbours, then the label of its
-label.  Each round is checkpointed to the shared checkpoint folder so the
-plan stays short and a lost executor only recomputes one round.
+label, so the number of rounds grows with the logarithm of the graph's
+diameter.  Every round is checkpointed to the shared checkpoint folder:
+the plan stays one round deep (a self-join per round would otherwise
+double it each time) and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from stockledger.session import checkpoint_dir
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint through the cache so the data is computed once, not twice."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -21,23 +32,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_dir(nodes.sparkSession)
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    und = (e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().checkpoint(eager=True))
-    labels = (nodes.select("node").unionByName(und.select(F.col("src").alias("node")))
-              .distinct().withColumn("label", F.col("node")).checkpoint(eager=True))
+    und = _materialise(e.select("src", "dst").unionByName(
+        e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = _materialise(nodes.select("node").unionByName(und.select(F.col("src").alias("node")))
+                          .distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         pulled = und.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        step = (labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label")))
+            F.col("src").alias("node"), "label", F.lit(None).alias("old"))
+        mine = labels.select("node", "label", F.col("label").alias("old"))
+        step = (mine.unionByName(pulled).groupBy("node")
+                .agg(F.min("label").alias("label"), F.min("old").alias("old")))
         # pointer jump: take the label of the label
         jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
             .select(F.col("a.node").alias("node"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label"))
-        new = jump.checkpoint(eager=True)
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
+                    .alias("label"), F.col("a.old").alias("old"))
+        new = _materialise(jump)
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     else:

@@ -12,8 +12,8 @@ independent units:
   minutes pass without a candidate failure;
 * database policy: per user only, split at gaps of fifteen minutes.
 
-Each unit is folded with ``applyInPandas``; everything else stays in
-built-in expressions.
+Units are hashed into buckets and each bucket is folded with one
+``applyInPandas`` call; everything else stays in built-in expressions.
 """
 
 from __future__ import annotations
@@ -25,8 +25,23 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.operators.attempts import WINDOW_US, micros, trailing_counts
 from stockledger.operators.graph import connected_components
+from stockledger.session import checkpoint_dir
 from stockledger.policy import IP_FAILURE_LIMIT, USER_FAILURE_LIMIT
 
+# Number of pandas calls the independent replay units are spread over.
+FOLD_BUCKETS = 256
+
+
+def _bucket(*cols) -> F.Column:
+    """Spread independent units over a fixed number of pandas calls.
+
+    Units are small and many; one pandas call per unit would cost more in
+    call overhead than in work.  Hashing (unit, segment) into buckets keeps
+    every unit whole inside one call while a hot key's segments still land
+    in different buckets.
+    """
+    return F.pmod(F.xxhash64(*cols), F.lit(FOLD_BUCKETS))
+
 
 def _segments(df: DataFrame, unit: str, gap_us: int, strict: bool) -> DataFrame:
     """Split each unit's rows (ordered by ts, seq) where the gap exceeds the window."""
@@ -39,10 +54,14 @@ def _segments(df: DataFrame, unit: str, gap_us: int, strict: bool) -> DataFrame:
 
 def _fold_gateway(user_limit: int, ip_limit: int, window_us: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "seq"])
+        pdf = pdf.sort_values(["component", "_seg", "_us", "seq"])
         logs: dict = {}
         out = []
-        for seq, us, u, ip in zip(pdf["seq"], pdf["_us"], pdf["user_id"], pdf["ip"]):
+        unit = None
+        for seq, us, u, ip, c, sg in zip(pdf["seq"], pdf["_us"], pdf["user_id"], pdf["ip"],
+                                         pdf["component"], pdf["_seg"]):
+            if (c, sg) != unit:
+                unit, logs = (c, sg), {}
             du = logs.setdefault(("u", u), deque())
             di = logs.setdefault(("i", ip), deque())
             for d in (du, di):
@@ -83,6 +102,11 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
          .join(lock_i.withColumn("_li", F.lit(True)), "ip", "left")
          .withColumn("_lu", F.coalesce("_lu", F.lit(False)))
          .withColumn("_li", F.coalesce("_li", F.lit(False))))
+    # candidates feed the graph, the fold and the final join: compute them once
+    checkpoint_dir(spark)
+    c = c.checkpoint(eager=True)
+    lock_u = c.where("_lu").select("user_id").distinct()
+    lock_i = c.where("_li").select("ip").distinct()
     unode = F.concat(F.lit("u:"), F.col("user_id").cast("string"))
     inode = F.concat(F.lit("i:"), F.col("ip"))
     nodes = (lock_u.select(F.concat(F.lit("u:"), F.col("user_id").cast("string")).alias("node"))
@@ -94,7 +118,8 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
     uncertain = uncertain.join(comps, "node").withColumn("_us", micros("ts"))
     seg = _segments(uncertain, "component", window_us, strict=True)
     folded = (seg.select("component", "_seg", "seq", "_us", "user_id", "ip")
-              .groupBy("component", "_seg")
+              .withColumn("_bucket", _bucket("component", "_seg"))
+              .groupBy("_bucket")
               .applyInPandas(_fold_gateway(user_limit, ip_limit, window_us),
                              "seq long, logged boolean"))
     fail = (cand.select("seq").join(folded, "seq", "left")
@@ -111,16 +136,18 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
     log = (verdicts.where(F.col("verdict").isin("wrong", "ok"))
            .select(F.col("seq").alias("id"), "user_id", "ip",
                    (F.col("verdict") == "ok").alias("success"), F.col("ts").alias("created_at")))
-    del spark
     return verdicts, log
 
 
 def _fold_rpc(limit: int, window_us: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "seq"])
+        pdf = pdf.sort_values(["user_id", "_seg", "_us", "seq"])
         fails: deque = deque()
         out = []
-        for seq, us, ok in zip(pdf["seq"], pdf["_us"], pdf["_ok"]):
+        unit = None
+        for seq, us, ok, u, sg in zip(pdf["seq"], pdf["_us"], pdf["_ok"], pdf["user_id"], pdf["_seg"]):
+            if (u, sg) != unit:
+                unit, fails = (u, sg), deque()
             while fails and fails[0] <= us - window_us:
                 fails.popleft()
             if len(fails) >= limit:
@@ -142,7 +169,9 @@ def rpc_lockouts(requests: DataFrame, matches: F.Column, limit: int = USER_FAILU
     tells whether the credentials are right.  A failure exactly one window
     old no longer counts.  Returns (seq, ts, user_id, verdict).
     """
-    r = requests.withColumn("_ok", F.coalesce(matches, F.lit(False))).withColumn("_us", micros("ts"))
+    checkpoint_dir(requests.sparkSession)
+    r = (requests.withColumn("_ok", F.coalesce(matches, F.lit(False))).withColumn("_us", micros("ts"))
+         .select("seq", "ts", "user_id", "_ok", "_us").checkpoint(eager=True))
     # upper bound: any attempt may become a failure; count all earlier ones in (t - w, t]
     ub = trailing_counts(r, {"n": "user_id"}, F.lit(True), order_id="seq", ts="ts",
                          window_us=window_us - 1)
@@ -151,7 +180,8 @@ def rpc_lockouts(requests: DataFrame, matches: F.Column, limit: int = USER_FAILU
     hot = r.join(lockable, "user_id", "left_semi")
     seg = _segments(hot, "user_id", window_us, strict=False)
     folded = (seg.select("user_id", "_seg", "seq", "_us", "_ok")
-              .groupBy("user_id", "_seg")
+              .withColumn("_bucket", _bucket("user_id", "_seg"))
+              .groupBy("_bucket")
               .applyInPandas(_fold_rpc(limit, window_us), "seq long, verdict string"))
     j = r.join(folded, "seq", "left")
     return j.select("seq", "ts", "user_id",

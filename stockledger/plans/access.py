@@ -10,7 +10,7 @@ from stockledger.operators.graph import connected_components
 from stockledger.operators.requests import COMMAND_COLUMNS, parse_requests
 from stockledger.policy import IP_FAILURE_LIMIT, UNKNOWN_IP, USER_FAILURE_LIMIT
 from stockledger.session import checkpoint_dir
-from stockledger.sources.tables import Tables
+from stockledger.sources.tables import Tables, spread
 
 LIVE_AS_OF = "2026-07-01 00:00:00"
 
@@ -148,7 +148,7 @@ def commands(t: Tables) -> DataFrame:
     """
     def build(tt: Tables) -> DataFrame:
         checkpoint_dir(tt.spark)
-        return parse_requests(tt.gateway_requests).checkpoint(eager=True)
+        return parse_requests(spread(tt.gateway_requests)).checkpoint(eager=True)
     return t.derived("commands", build)
 
 

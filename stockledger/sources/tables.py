@@ -43,3 +43,16 @@ class Tables:
         if key not in self._cache:
             self._cache[key] = build(self)
         return self._cache[key]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core.
+
+    A small table stored as one file (or one row group) scans as a single
+    task; before decoding JSON bodies or hashing, spread it round-robin.
+    A large scan already has at least as many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
