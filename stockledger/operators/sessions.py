@@ -136,17 +136,23 @@ def touch_sessions(sessions: DataFrame, resolved: DataFrame) -> DataFrame:
                     F.coalesce("n_touches", F.lit(0)).cast("bigint").alias("n_touches"))
 
 
-def open_sessions(logins: DataFrame, sessions: DataFrame, ttl=SESSION_TTL) -> DataFrame:
+def open_sessions(logins: DataFrame, sessions: DataFrame, ttl=SESSION_TTL,
+                  secret: str | None = None) -> DataFrame:
     """One new session per successful login, with fresh repeatable ids.
 
-    Ids continue from the store's high-water mark in (ts, seq) order.  The
-    token hash is SHA-256 of 32 random bytes drawn per row; the raw token
-    is returned in ``token`` for the caller and never stored.
+    Ids continue from the store's high-water mark in (ts, seq) order.  Each
+    raw token is derived from a random per-run secret and the request's
+    seq, so a recomputed partition yields the same tokens without the raw
+    tokens ever being written anywhere; only their SHA-256 is stored.  The
+    ``token`` column is for handing back to the caller.
     """
+    import secrets as _secrets
+
+    key = secret or _secrets.token_hex(32)
     hw = sessions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("hw"))
     from stockledger.operators.identity import assign_ids
     numbered = assign_ids(logins, ["ts", "seq"], hw)
-    token = F.base64(F.concat(F.expr("uuid()"), F.expr("uuid()")).cast("binary"))
+    token = F.sha2(F.concat(F.lit(key), F.lit(":"), F.col("seq").cast("string")), 256)
     out = numbered.withColumn("token", token)
     secs = int(ttl.total_seconds())
     return out.select("seq", "id", "user_id", sha256_hex("token").alias("token_hash"),
