@@ -225,6 +225,11 @@ def merge_duplicate_items(spark, inp, out):
                              .select(*t.txn_lines.columns), "item_stock": stock})
 
 
+def apply_write_log(spark, inp, out):
+    """The five writable tables after every accepted command, as new versions."""
+    return _out(spark, out, writes.replay_accepted(Tables(spark, inp)))
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], dict]] = {
     f.__name__: f for f in (
         ingest_gateway_requests, gateway_request_verdicts, ledger_stock_positions,
@@ -232,7 +237,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], dict]] = {
         config_fetch_audit, release_check, insert_lines_from_log, upsert_item_stock,
         update_items_from_log, delete_lines_from_log, delete_staff_cascade,
         sweep_expired_sessions, open_sessions, post_sales, post_stock_in, transfer_stock,
-        set_location_stock, void_transactions, merge_duplicate_items)
+        set_location_stock, void_transactions, merge_duplicate_items, apply_write_log)
 }
 
 

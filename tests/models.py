@@ -150,3 +150,100 @@ def apply_upserts(pairs, cmds):
             cur[1] = seq
             pairs[(i, lo)] = cur
     return pairs
+
+
+STOCK = {"item_id": ("int",), "location_id": ("int",), "qty": ("dec", 3)}
+LOCATIONS = {"id": ("int",), "store_id": ("int",), "name": ("str",), "is_default": ("bool",)}
+HEADERS = {"id": ("int",), "store_id": ("int",), "type": ("str",), "ref": ("str",),
+           "supplier": ("str",), "txn_date": ("date",), "by_user": ("str",),
+           "location_id": ("int",), "from_location_id": ("int",), "to_location_id": ("int",)}
+TABLE_TYPES = {"items": ITEMS, "locations": LOCATIONS, "transactions": HEADERS,
+               "transaction_items": LINES}
+
+
+def _rows_of(values):
+    rows = [values] if isinstance(values, dict) else values if isinstance(values, list) else None
+    if rows is None or not all(isinstance(r, dict) for r in rows):
+        return None
+    return rows
+
+
+def replay(tables, cmds):
+    """Apply accepted commands one at a time.
+
+    tables: {gateway table: {id: row dict}} for id tables and
+    {'item_locations': {(item, loc): qty}}; cmds: (ts, seq, obj) sorted.
+    """
+    for _, _, o in cmds:
+        name, op = o.get("table"), o.get("op")
+        if name == "item_locations":
+            stock = tables[name]
+            if op in ("insert", "upsert"):
+                rows = _rows_of(o.get("values"))
+                try:
+                    typed = [(cast(r.get("item_id"), "int"), cast(r.get("location_id"), "int"),
+                              "qty" in r, cast(r.get("qty"), "dec", 3)) for r in rows or []]
+                except Exception:
+                    continue
+                if rows is None:
+                    continue
+                for i, lo, has_q, q in typed:
+                    if i is None or lo is None:
+                        continue
+                    if (i, lo) not in stock:
+                        stock[(i, lo)] = q if has_q else None
+                    elif op == "upsert" and has_q:
+                        stock[(i, lo)] = q
+            elif op in ("update", "delete"):
+                eqs = compile_match(o.get("match"), STOCK)
+                if eqs is None:
+                    continue
+                if op == "update":
+                    vals = o.get("values")
+                    if not isinstance(vals, dict):
+                        continue
+                    try:
+                        sets = {k: cast_col(STOCK, k, v) for k, v in vals.items() if k in STOCK}
+                    except Exception:
+                        continue
+                for key in list(stock):
+                    row = {"item_id": key[0], "location_id": key[1], "qty": stock[key]}
+                    if row_matches(row, eqs):
+                        if op == "delete":
+                            del stock[key]
+                        elif "qty" in sets:
+                            stock[key] = sets["qty"]
+            continue
+        types = TABLE_TYPES[name]
+        rows = tables[name]
+        writable = [c for c in types if c != "id"]
+        if op in ("insert", "upsert"):
+            payload = _rows_of(o.get("values"))
+            if payload is None:
+                continue
+            try:
+                typed = [{c: cast_col(types, c, r.get(c)) for c in writable} for r in payload]
+            except Exception:
+                continue
+            for r in typed:
+                tables["_hw"][name] += 1
+                rows[tables["_hw"][name]] = dict(r, id=tables["_hw"][name])
+        elif op in ("update", "delete"):
+            eqs = compile_match(o.get("match"), types)
+            if eqs is None:
+                continue
+            if op == "update":
+                vals = o.get("values")
+                if not isinstance(vals, dict):
+                    continue
+                try:
+                    sets = {k: cast_col(types, k, v) for k, v in vals.items() if k in writable}
+                except Exception:
+                    continue
+            for rid in list(rows):
+                if row_matches(rows[rid], eqs):
+                    if op == "delete":
+                        del rows[rid]
+                    else:
+                        rows[rid].update(sets)
+    return tables
