@@ -78,3 +78,21 @@ def write_commands(parsed: DataFrame, op: str, table: str) -> DataFrame:
     """Commands of one operation on one gateway table, whatever their credentials."""
     return parsed.where(F.col("route").isin("token", "pin") & (F.col("op") == op)
                         & (F.col("table_name") == table))
+
+
+def token_requests(raw: DataFrame) -> DataFrame:
+    """Token-route requests only, as (seq, ts, token), with the lightest decoding.
+
+    The route rules are those of :func:`parse_requests`; only the fields
+    the token route needs are read, which keeps streaming session tracking
+    cheap per request.
+    """
+    s1 = raw.select("seq", "ts", "method", "has_auth", "body",
+                    F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+                    .alias("_m"))
+    s2 = s1.where((F.col("method") == "POST") & F.col("has_auth").eqNullSafe(True)
+                  & F.col("_m").isNotNull()).select(
+        "seq", "ts", P.as_string(F.col("_m").getItem("token")).alias("token"),
+        P.as_string(F.col("_m").getItem("op")).alias("op"))
+    return s2.where(F.col("token").isNotNull() & (F.col("token") != "")
+                    & ~F.col("op").eqNullSafe("login")).select("seq", "ts", "token")

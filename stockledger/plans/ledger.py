@@ -128,6 +128,43 @@ def basket_units_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.basket_units_percentiles(t.txn_headers, t.txn_lines)
 
 
+def item_name_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger lines whose copied item name no longer matches the catalogue's current name.
+
+    History screens show both names; this lists every line where they
+    differ (a missing catalogue item or a missing copy counts as differing).
+    """
+    t = Tables(spark, root)
+    cur = t.stock_items.select(F.col("id").alias("item_id"), F.col("name").alias("current_name"))
+    return (t.txn_lines.where(F.col("item_id").isNotNull()).join(cur, "item_id", "left")
+            .where(~F.col("item_name").eqNullSafe(F.col("current_name")))
+            .select(F.col("id").alias("line_id"), "transaction_id", "item_id", "item_name",
+                    "current_name"))
+
+
+DEAD_STOCK_DAYS = 30
+
+
+def dead_stock(spark: SparkSession, root: str, days: int = DEAD_STOCK_DAYS) -> DataFrame:
+    """Items with stock on hand but no sale in the last ``days`` days of the ledger.
+
+    The ledger's last day is the latest txn_date of any header; an item is
+    dead when its ledger stock is positive and its last sale (if any) is
+    ``days`` or more days before that.
+    """
+    t = Tables(spark, root)
+    status = low_stock_report(spark, root)
+    sales = t.txn_headers.where(F.col("type") == "sale").select(
+        F.col("id").alias("transaction_id"), "txn_date")
+    last = (t.txn_lines.select("transaction_id", "item_id").join(sales, "transaction_id")
+            .groupBy("item_id").agg(F.max("txn_date").alias("last_sale_date")))
+    end = t.txn_headers.agg(F.max("txn_date").alias("_end"))
+    j = status.where(F.col("qty") > 0).join(last, "item_id", "left").crossJoin(F.broadcast(end))
+    return (j.where(F.col("last_sale_date").isNull()
+                    | (F.col("last_sale_date") <= F.date_sub(F.col("_end"), days)))
+            .select("item_id", "store_id", "name", "qty", "last_sale_date"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results.
 
@@ -351,3 +388,19 @@ LEFT JOIN st ON st.store_id IS NOT DISTINCT FROM s.store_id
 LEFT JOIN dt ON dt.store_id IS NOT DISTINCT FROM s.store_id
 LEFT JOIN du ON du.store_id IS NOT DISTINCT FROM s.store_id
 """
+
+ITEM_NAME_DRIFT_SQL = """
+SELECT l.id AS line_id, l.transaction_id, l.item_id, l.item_name, i.name AS current_name
+FROM txn_lines l LEFT JOIN stock_items i ON i.id = l.item_id
+WHERE l.item_id IS NOT NULL AND l.item_name IS DISTINCT FROM i.name
+"""
+
+DEAD_STOCK_SQL = "WITH " + STOCK_STATUS_CTE + """,
+last AS (SELECT l.item_id, max(h.txn_date) AS last_sale_date
+         FROM txn_lines l JOIN txn_headers h ON h.id = l.transaction_id
+         WHERE h.type = 'sale' GROUP BY l.item_id),
+e AS (SELECT max(txn_date) AS d FROM txn_headers)
+SELECT s.item_id, s.store_id, s.name, s.qty, last.last_sale_date
+FROM status s LEFT JOIN last USING (item_id), e
+WHERE s.qty > 0 AND (last.last_sale_date IS NULL OR last.last_sale_date <= e.d - INTERVAL 30 DAY)
+"""
