@@ -27,10 +27,11 @@ def attempt_summary(attempts: DataFrame) -> DataFrame:
 
 
 def attempt_history(attempts: DataFrame) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").asc_nulls_last(), "id")
-    return (attempts.where(F.col("user_id").isNotNull())
-            .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "id",
-                    "created_at", "success", "ip"))
+    from stockledger.operators.identity import rank_spread
+    a = attempts.where(F.col("user_id").isNotNull()).select("user_id", "id", "created_at",
+                                                            "success", "ip")
+    ranked = rank_spread(a, ["user_id"], [F.col("created_at").asc_nulls_last(), F.col("id")])
+    return ranked.select("user_id", "rank", "id", "created_at", "success", "ip")
 
 
 def purge_attempts(attempts: DataFrame, user_ids: DataFrame) -> DataFrame:

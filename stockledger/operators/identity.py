@@ -40,3 +40,33 @@ def assign_ids(df: DataFrame, order: list, high_water: DataFrame, name: str = "i
     return (local.join(F.broadcast(offsets), "_p")
             .withColumn(name, (F.col("hw") + F.col("_off") + F.col("_pos") + 1).cast("bigint"))
             .drop("_p", "_mid", "_pos", "_off", "hw"))
+
+
+def rank_spread(df: DataFrame, keys: list[str], order: list, name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Gapless 1-based rank within ``keys`` by ``order`` (a total order), skew-safe.
+
+    A window partitioned by the key sorts a hot key's rows in one task.
+    Here rows are range partitioned by (keys, order), so a hot key is split
+    over several partitions; each row's rank is its position in its
+    partition, plus the rows of the same key in earlier partitions, taken
+    from a (partition, key) count table of at most partitions + keys rows.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k) for k in keys] + [c if not isinstance(c, str) else F.col(c) for c in order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    local = (ranged.withColumn("_p", F.spark_partition_id())
+             .withColumn("_pos", F.monotonically_increasing_id()
+                         - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
+    firsts = local.groupBy("_p", *keys).agg(F.min("_pos").alias("_first"),
+                                             F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(F.col("_p").alias("_op"), *[F.col(k).alias("_ok_" + k) for k in keys],
+                            "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    cond = [F.col("_p") == F.col("_op")] + [F.col(k).eqNullSafe(F.col("_ok_" + k)) for k in keys]
+    j = local.join(offsets, cond)
+    return j.select(*df.columns,
+                    (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))

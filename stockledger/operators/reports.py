@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.functions.text import month_start, squash_key, trim_ws
+from stockledger.operators.identity import rank_spread
 from stockledger.policy import TXN_TYPES
 
 
@@ -28,7 +29,7 @@ def transaction_history(headers: DataFrame, lines: DataFrame, items: DataFrame)
             "array<struct<line_id:bigint,item_id:bigint,item_name:string,"
             "current_name:string,qty:decimal(18,3)>>")))
     j = j.withColumn("n_lines", F.size("lines").cast("int"))
-    out = rank_within(j, ["store_id"], [F.col("txn_date").desc_nulls_last(),
+    out = rank_spread(j, ["store_id"], [F.col("txn_date").desc_nulls_last(),
                                         F.col("transaction_id").desc()])
     return out.select("transaction_id", "store_id", "txn_date", "type", "by_user", "n_lines",
                       "lines", F.col("rank").cast("int"))
