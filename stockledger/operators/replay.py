@@ -34,6 +34,9 @@ from stockledger.session import checkpoint_dir
 
 STOCK_KEY = ("item_id", "location_id")
 
+# Command-sized frames persisted while one table is replayed.
+_HELD: list[DataFrame] = []
+
 
 def _typed_values(cmds: DataFrame, schema: T.StructType, cols) -> DataFrame:
     typed = M.typed_payload(cmds, schema, cols)
@@ -53,8 +56,10 @@ def _set_commands(cmds: DataFrame, schema: T.StructType, cols) -> tuple[DataFram
         "seq", *[F.col(p + c) for c in cols for p in ("v_", "s_")])
     runnable = spec.join(vals.select("seq").distinct().withColumn("_v", F.lit(True)), "seq", "left")
     runnable = runnable.where(F.col("match_ok") & ((F.col("op") == "delete") | F.col("_v").isNotNull()))
-    # both are command-sized and read several times
-    return runnable.drop("_v", "values_v").persist(), vals.persist()
+    # both are command-sized and read several times; released by apply_table
+    spec, vals = runnable.drop("_v", "values_v").persist(), vals.persist()
+    _HELD.extend([spec, vals])
+    return spec, vals
 
 
 def _later(ts, seq, cts, cseq) -> F.Column:
@@ -64,6 +69,7 @@ def _later(ts, seq, cts, cseq) -> F.Column:
 def apply_id_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols) -> DataFrame:
     """One segment of commands on an id-keyed table."""
     ins = _typed_values(cmds.where(F.col("op").isin("insert", "upsert")), schema, cols).persist()
+    _HELD.append(ins)
     hw = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("hw"))
     new = assign_ids(ins.select("seq", "ts", "pos", *[F.col(p + c) for c in cols for p in ("v_",)]),
                      ["ts", "seq", "pos"], hw)
@@ -99,8 +105,9 @@ def apply_stock_table(table: DataFrame, cmds: DataFrame, schema: T.StructType) -
         "seq", "ts", "pos", "op", F.col("v_item_id").alias("item_id"),
         F.col("v_location_id").alias("location_id"), "v_qty", "s_qty")
     base = table.dropDuplicates(key).select(*key, "qty", F.lit(True).alias("_base"))
+    created = creates.select(*key).distinct().join(base.select(*key), key, "left_anti")
     rows = base.select(*key, "qty").unionByName(
-        creates.select(*key, F.lit(None).cast("decimal(18,3)").alias("qty"))).dropDuplicates(key)
+        created.select(*key, F.lit(None).cast("decimal(18,3)").alias("qty")))
     spec, vals = _set_commands(cmds, schema, cols)
     rk = F.concat_ws(":", *[F.col(k).cast("string") for k in key])
     hits = M.matched_rows(rows.withColumn("_rk", rk), spec, "_rk").join(spec.select("seq", "op"), "seq")
@@ -158,7 +165,8 @@ def apply_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols,
             seg = seg.where(F.struct("ts", "seq") <= F.struct(F.lit(hi[0]), F.lit(hi[1])))
         state = (apply_stock_table(state, seg, schema) if keyed_stock
                  else apply_id_table(state, seg, schema, cols))
-        if len(bounds) > 2:
-            checkpoint_dir(table.sparkSession)
-            state = state.checkpoint(eager=True)
+        checkpoint_dir(table.sparkSession)
+        state = state.checkpoint(eager=True)
+        while _HELD:
+            _HELD.pop().unpersist()
     return state
