@@ -215,7 +215,7 @@ def merge_duplicate_items(spark, inp, out):
              .join(report.select(F.col("keep_id").alias("id"), F.col("qty").alias("_sum")), "id", "left")
              .withColumn("qty", F.coalesce(F.col("_sum").cast("decimal(18,3)"), F.col("qty")))
              .select(*t.stock_items.columns))
-    repoint = lambda df: (df.join(mapping, df["item_id"] == mapping["old_id"], "left")
+    repoint = lambda df: (df.join(mapping, df["item_id"] == mapping["old_id"], "left")
                           .withColumn("item_id", F.coalesce("keep_id", "item_id"))
                           .drop("old_id", "keep_id"))
     stock = (repoint(t.item_stock.dropDuplicates(["item_id", "location_id"]))

@@ -54,7 +54,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
                 .when(F.col("_values_t") == "ARRAY",
                       F.size(F.try_variant_get(F.col("_f_values"), "$", "array<variant>")))
                 .otherwise(F.lit(0)))
-    when_cmd = lambda c: F.when(cmd, c)
+    when_cmd = lambda c: F.when(cmd, c)
     return s4.select(
         "seq", "ts", "route", first_forwarded(F.col("forwarded_for"), UNKNOWN_IP).alias("ip"),
         when_cmd(user_id).alias("user_id"),
