@@ -26,18 +26,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there with ``DataFrame.checkpoint``.
-    The folder must be on storage every executor can reach; it is never
-    chosen here.
+    The folder must be on storage every executor can reach.  When the
+    session names none, a ``_checkpoints`` folder under the session's
+    warehouse directory (the cluster's shared table storage) is used.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = sc.getConf().get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job"
-        )
-    return d
+        if not d:
+            d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
