@@ -24,7 +24,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return out
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
@@ -36,7 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _materialise(nodes.select("node").unionByName(und.select(F.col("src").alias("node")))
                           .distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         pulled = und.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label", F.lit(None).alias("old"))
         mine = labels.select("node", "label", F.col("label").alias("old"))
@@ -50,8 +51,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         new = _materialise(jump)
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select("node", F.col("label").alias("component"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution for skewed
@@ -25,16 +27,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there with ``DataFrame.checkpoint``.
-    The folder must be on storage every executor can reach.  When the
-    session names none, a ``_checkpoints`` folder under the session's
-    warehouse directory (the cluster's shared table storage) is used.
+    Iterative jobs cut their lineage there.  The folder must be on storage every
+    executor can reach.  Only a local session, whose executors share the disk,
+    may leave it unset: it then uses a folder under its warehouse directory.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = sc.getConf().get("spark.checkpoint.dir", None)
-        if not d:
-            d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(d)
-    return sc.getCheckpointDir() or d
+    if not sc.getCheckpointDir():
+        folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
