@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.llm import decontamination, near_duplicates, secrets, url_rules
+from stockledger.llm import decontamination, near_duplicates, packing, quality, secrets, url_rules
 from stockledger.llm.tables import corpus_table
 
 # Hosts, with their subdomains, and path prefixes that are decided by hand.
@@ -49,3 +49,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in base],
                         F.sha2(places(of_kind(*base)), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    model = quality.train_quality(docs, corpus_table(spark, root, "labels"))
+    return quality.judge_quality(docs, model).select("doc_id", "quality.*")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 words."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "source")
+    return packing.pack_documents(docs, with_text=False).select(
+        "n_words", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.piece").alias("pieces"),
+        F.col("parts.n_words").alias("words"))

@@ -32,7 +32,7 @@ def _byte_table(separators: bytes, lower: bool) -> np.ndarray:
 FOLDED = _byte_table(bytes(c for c in range(128) if not chr(c).isalnum()), lower=True)
 # A word is a run of characters other than space, tab, line feed, VT, FF and CR.
 SPACED = _byte_table(b" \t\n\v\f\r", lower=False)
-SPACED[0] = 1  # a NUL character is part of a word; 0 marks separators
+SPACED[0] = 255  # a NUL character is part of a word; UTF-8 has no byte 255
 
 
 @dataclass
