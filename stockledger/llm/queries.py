@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.llm import decontamination, near_duplicates, packing, quality, secrets, url_rules
+from stockledger.llm import decontamination, near_duplicates, packing, page_text as page_texts, quality, secrets, url_rules
 from stockledger.llm.tables import corpus_table
 
 # Hosts, with their subdomains, and path prefixes that are decided by hand.
@@ -64,3 +64,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(docs, with_text=False).select(
         "n_words", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.piece").alias("pieces"),
         F.col("parts.n_words").alias("words"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = corpus_table(spark, root, "pages").select("page_id", "url", "html")
+    return page_texts.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

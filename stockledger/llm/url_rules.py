@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockledger.llm.tables import stored
 
-# Advertising, tracking and adult hosts and paths, blocked when no site rule decides.
+# Advertising, tracking, gambling, adult and spam hosts and paths, blocked when no site rule decides.
 UNWANTED = [(text, "block") for text in (
-    "ads.", "ads-track.", "adserver.", "adservice.", "doubleclick.", "tracker.", "tracking.",
-    "casino.", "porn.", "xxx.", "*/ads/", "*/adserver/", "*/wp-login.", "*/login/", "*/cart/")]
+    "ads.", "ads-", "adserver.", "adservice.", "doubleclick.", "tracker.", "tracking.", "casino.", "casino-",
+    "poker.", "poker-", "free-bets.", "bets.", "adult.", "adult-", "porn.", "xxx.", "spam.", "spam-",
+    "cheap-pills.", "pills.", "*/ads/", "*/adserver/", "*/wp-login.", "*/login/", "*/cart/")]
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
