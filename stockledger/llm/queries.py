@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.llm import decontamination, near_duplicates, packing, page_text as page_texts, quality, secrets, url_rules
+from stockledger.llm import decontamination, language, near_duplicates, packing, page_text as page_texts, quality, secrets, toxicity, url_rules
+from stockledger.llm.sampling import learning_rows
 from stockledger.llm.tables import corpus_table
 
 # Hosts, with their subdomains, and path prefixes that are decided by hand.
@@ -70,3 +71,21 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = corpus_table(spark, root, "pages").select("page_id", "url", "html")
     return page_texts.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, as learnt from part of the labelled ones."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
+    network = language.train_language(docs)
+    return language.identify_language(docs, network).select(
+        "doc_id", (~learning_rows(F.col("doc_id"))).alias("held_out"), F.col("language.code").alias("lang_pred"),
+        F.col("language.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, as learnt from part of the labelled ones."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity(docs, corpus_table(spark, root, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (~learning_rows(F.col("doc_id"))).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))

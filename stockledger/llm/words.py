@@ -122,6 +122,15 @@ def _block(first: int, raw: np.ndarray, at: np.ndarray, table: np.ndarray) -> Bl
     return Block(first, at, counts, hashes, starts, starts + lengths, codes)
 
 
+def byte_runs(block: Block, words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of the given words, which have that many."""
+    powers = np.cumprod(np.full(size, _STEP, np.uint64))
+    total = np.zeros(len(words), np.uint64)
+    for i in range(size):
+        total += _BYTE_VALUES[block.data[block.starts[words] + i]] * powers[i]
+    return total
+
+
 def windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` consecutive words, by text.
 
