@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.llm import decontamination, language, near_duplicates, packing, page_text as page_texts, quality, secrets, toxicity, url_rules
+from stockledger.llm import (decontamination, language, licences, near_duplicates, packing, page_text as page_texts,
+                             quality, secrets, toxicity, url_rules)
 from stockledger.llm.sampling import learning_rows
 from stockledger.llm.tables import corpus_table
 
@@ -89,3 +90,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (~learning_rows(F.col("doc_id"))).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document, by family and line."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    return licences.find_licences(docs, licences.train_licences(docs)).select(
+        "doc_id", F.array_distinct("licences.family").alias("families"), "licences")

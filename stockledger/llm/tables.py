@@ -13,9 +13,14 @@ from stockledger.sources.tables import table_path
 BATCH_BYTES = 16 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``, as it is stored."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    bound_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
