@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockledger.session import checkpoint_dir
 from stockledger.sources.tables import table_path
@@ -35,3 +35,27 @@ def stored(df: DataFrame) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+# Slots of 64 bits in the filter of ``sift``: 4 MB, however many keys it holds.
+FILTER_SLOTS = 1 << 18
+
+
+def sift(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be among ``wanted`` and those whose key is surely not.
+
+    ``wanted`` has one column, ``key``.  Its hashes set bits in a small table
+    that is broadcast, so that a join with few of many long rows shuffles
+    little more than those.  The first part still needs that join.  With very
+    many keys all bits are set and all rows are in the first part.
+    """
+    def slot(column):
+        return F.shiftright(F.xxhash64(column), 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
+
+    def bit(column):
+        return F.expr(f"shiftleft(1L, cast(xxhash64({column}) & 63 as int))")
+
+    table = wanted.groupBy(slot(key).alias("__slot")).agg(F.bit_or(bit(key)).alias("__bits"))
+    marked = rows.withColumn("__slot", slot(key)).join(F.broadcast(table), "__slot", "left")
+    maybe = F.coalesce(F.col("__bits").bitwiseAND(bit(key)) != 0, F.lit(False))
+    return tuple(marked.where(own).select(rows.columns) for own in (maybe, ~maybe))
