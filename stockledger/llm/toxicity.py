@@ -119,9 +119,10 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
 
     Each class has its own rate for every voter, which gives the accuracies;
     a shared covariance within the classes holds the correlations, so voters
-    that repeat each other count less.  Fitted by expectation maximisation from
-    the start that two votes are right.
+    that tend to agree count less, and those that always do count as one.
+    Fitted by expectation maximisation from the start that two votes are right.
     """
+    votes = np.unique(votes.astype(float), axis=1)
     posterior = np.where(votes.sum(axis=1) >= 2, 0.9, 0.05)
     for _ in range(rounds):
         prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
