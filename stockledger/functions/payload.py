@@ -6,14 +6,21 @@ number and a numeric string stay distinguishable (``try_variant_get`` alone
 would turn the string ``"1"`` into the number 1).
 """
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 from stockledger.functions.text import trim_ws
 
 
 def parse(col) -> Column:
-    """VARIANT of a JSON text, or null when it is not JSON."""
-    return F.try_parse_json(col)
+    """VARIANT of a text that is exactly one JSON value, else null.
+
+    The parser alone stops after the first value.  Inside a list and inside an
+    object nothing but a single value parses.  Of repeated keys the last counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))).isNotNull()
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}"))).isNotNull()
+    return F.when(whole & alone, F.try_parse_json(col))
 
 
 def field(v: Column, name: str) -> Column:
@@ -80,6 +87,15 @@ def payload_rows(v: Column) -> Column:
             .when(t == "ARRAY", F.try_variant_get(v, "$", "array<variant>")))
 
 
+def exact_cast(text: Column, sql_type: str, scale: int) -> Column:
+    """Numeric text as ``sql_type``, or null where its ``scale`` decimals would not hold it exactly."""
+    plain = text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    finer = text.rlike(r"\.[0-9]{%d}[0-9]*[1-9]" % scale)
+    rounded = F.round(text.try_cast("decimal(38,10)"), scale)
+    exact = F.when(plain, ~finer).otherwise(text.try_cast("decimal(38,18)") == rounded)
+    return F.when(exact, rounded.try_cast(sql_type))
+
+
 def exact_number(v: Column, sql_type: str, scale: int) -> Column:
     """Cast a JSON number or numeric text exactly, else null.
 
@@ -88,16 +104,15 @@ def exact_number(v: Column, sql_type: str, scale: int) -> Column:
     is not a number or numeric text, gives null; the caller tells that
     apart from an explicit JSON null with :func:`json_type`.
     """
-    t = json_type(v)
-    text = F.try_variant_get(v, "$", "string")
-    wide = (F.when(t == "NUMBER", F.try_variant_get(v, "$", "decimal(38,10)"))
-            .when(t == "STRING", trim_ws(text).try_cast("decimal(38,10)")))
-    rounded = F.round(wide, scale)
-    return F.when(wide == rounded, rounded.try_cast(sql_type))
-
-
-def cast_text_exact(text: Column, sql_type: str, scale: int) -> Column:
-    """Cast numeric text exactly to a column type, else null (see exact_number)."""
-    wide = trim_ws(text).try_cast("decimal(38,10)")
-    rounded = F.round(wide, scale)
-    return F.when(wide == rounded, rounded.try_cast(sql_type))
+    return F.when(json_type(v).isin("NUMBER", "STRING"),
+                  exact_cast(trim_ws(F.try_variant_get(v, "$", "string")), sql_type, scale))
+
+
+# ISO 8601 date, or date and time, with an optional zone.
+_ISO_TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+             r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z")
+
+
+def iso_timestamp(text: Column) -> Column:
+    """ISO 8601 text as a timestamp, else null; a bare time of day has no date to take."""
+    return F.when(trim_ws(text).rlike(_ISO_TIME), trim_ws(text).try_cast("timestamp"))

@@ -17,7 +17,7 @@ from stockledger.policy import (CONFIG_HOST, CONFIG_PLACEHOLDER, CONFIG_REF, CON
 
 def _fields(df: DataFrame, body: str) -> DataFrame:
     """Stage 1: decode the body and open its object once."""
-    v = F.try_parse_json(F.col(body))
+    v = P.parse(F.col(body))
     return df.withColumn("_cv", v).withColumn(
         "_cm", F.try_variant_get(F.col("_cv"), "$", "map<string,variant>"))
 
@@ -38,7 +38,7 @@ def config_checks(df: DataFrame, body: str = "body", now: str = "started_at",
                    F.lower(F.try_parse_url(F.col("_url"), F.lit("HOST"))).alias("_host"),
                    F.size(parts).alias("_nparts"),
                    mid.rlike(r"\A[A-Za-z0-9_-]*\z").alias("_mid_ok"),
-                   F.try_parse_json(F.make_valid_utf8(decoded.cast("string"))).alias("_pv"))
+                   P.parse(F.make_valid_utf8(decoded.cast("string"))).alias("_pv"))
     pm = F.try_variant_get(F.col("_pv"), "$", "map<string,variant>")
     s4 = s3.select("*", pm.alias("_pm"))
     exp_v = F.col("_pm").getItem("exp")

@@ -26,7 +26,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     outside the token and pin routes.
     """
     s1 = raw.select("seq", "ts", "method", "has_auth", "forwarded_for", "body",
-                    F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+                    F.try_variant_get(P.parse(F.col("body")), "$", "map<string,variant>")
                     .alias("_m"))
     s2 = s1.select("seq", "ts", "method", "has_auth", "forwarded_for", "body",
                    F.col("_m").isNotNull().alias("_obj"),
@@ -88,7 +88,7 @@ def token_requests(raw: DataFrame) -> DataFrame:
     cheap per request.
     """
     s1 = raw.select("seq", "ts", "method", "has_auth", "body",
-                    F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+                    F.try_variant_get(P.parse(F.col("body")), "$", "map<string,variant>")
                     .alias("_m"))
     s2 = s1.where((F.col("method") == "POST") & F.col("has_auth").eqNullSafe(True)
                   & F.col("_m").isNotNull()).select(
