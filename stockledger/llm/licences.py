@@ -142,8 +142,11 @@ def train_licences(docs: DataFrame, text: str = "text") -> LicenceModel:
     """Fit the classifier, with one line from each of a bounded number of documents as the unknown class."""
     lines = F.split(F.col(text), "\n")
     line = F.substring(F.get(lines, F.pmod(F.xxhash64(text), F.size(lines)).cast("int")), 1, 2000)
-    rows = (docs.where(F.length(text) > 0).select(line.alias("line")).where(F.length("line") > 0)
-            .orderBy(F.xxhash64("line"), "line").limit(CORPUS_LINES).collect())
+    rows = docs.where(F.length(text) > 0).select(line.alias("line")).where(F.length("line") > 0)
+    # Tasks send the driver hashes only, not their share of long lines.
+    order = F.xxhash64("line")
+    last = rows.select(order.alias("h")).distinct().orderBy("h").limit(CORPUS_LINES).agg(F.max("h")).first()[0]
+    rows = rows.where(order <= F.lit(last)).distinct().orderBy(order).collect() if last is not None else []
     return fit([r["line"] for r in rows])
 
 
