@@ -410,3 +410,10 @@ UNION ALL
 SELECT 'unknown_user', id, NULL FROM shop_sessions
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM staff WHERE id IS NOT NULL)
 """
+
+
+def sync_pin_hash(spark: SparkSession, root: str) -> DataFrame:
+    """The later staff snapshot, its PIN hashes recomputed where the PIN has changed since the earlier one."""
+    t = Tables(spark, root)
+    return access.sync_derived(t.staff, t.staff_later, "id", "pin", "pin_hash", pin_digest("id", "pin")).select(
+        "id", "role", "pin", "pin_hash", "recomputed")

@@ -76,6 +76,7 @@ SITE_FILES = _struct(
 TABLES = {
     "shop_locations": SHOP_LOCATIONS,
     "staff": STAFF,
+    "staff_later": STAFF,
     "stock_items": STOCK_ITEMS,
     "item_stock": ITEM_STOCK,
     "txn_headers": TXN_HEADERS,
