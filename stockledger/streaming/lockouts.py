@@ -1,10 +1,12 @@
 """Lockout alerts over the PIN attempt log read as a stream.
 
-State per user and per address holds the failures of the last window plus
-the watermark delay.  Each micro-batch merges the new failures, recounts
-the failures in the trailing window up to each retained one, and emits the
-alerts whose count reached the limit or grew.  Counts only grow as late
-rows arrive, so the latest value per (attempt, key kind) is the final one.
+State is kept per key and window-long slice of time.  A failure also goes to
+the next slice, whose failures may count it, so each slice counts on its own
+and a busy key spreads over many.  Each micro-batch merges new failures into
+their slices, recounts those, and emits the alerts whose count reached the
+limit or grew.  A failure counts however late it arrives: no watermark drops
+it, and no slice is forgotten.  Counts only grow, so the latest value per
+(attempt, key kind) is the final one.
 """
 
 from __future__ import annotations
@@ -22,14 +24,12 @@ from stockledger.streaming.common import batch_sink, read_batches, run_to_comple
 
 OUTPUT = "id long, key_kind string, key string, created_us long, fails long"
 STATE = "ids array<long>, us array<long>, sent array<long>"
+KEYS = ["key_kind", "key", "slice"]
 
 
 def _alerts(user_limit: int, ip_limit: int, window_us: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        kind, k = key
-        if state.hasTimedOut:
-            state.remove()
-            return
+        kind, k, part = key
         ids, us, sent = (list(x) for x in state.get) if state.exists else ([], [], [])
         for pdf in pdfs:
             ids += pdf["id"].tolist()
@@ -43,35 +43,30 @@ def _alerts(user_limit: int, ip_limit: int, window_us: int):
         first = np.searchsorted(us_a, us_a - window_us, side="left")
         count = np.arange(len(us_a)) + 1 - first
         limit = user_limit if kind == "user" else ip_limit
-        emit = (count >= limit) & (count > sent_a)
+        own = us_a // window_us == part
+        emit = own & (count >= limit) & (count > sent_a)
         sent_a = np.where(emit, count, sent_a)
-        wm = state.getCurrentWatermarkMs() * 1000
-        keep = us_a >= wm - window_us if wm > 0 else np.ones(len(us_a), dtype=bool)
-        state.update((ids_a[keep].tolist(), us_a[keep].tolist(), sent_a[keep].tolist()))
-        if len(us_a):
-            state.setTimeoutTimestamp(max(int(us_a.max() + window_us) // 1000 + 1,
-                                          state.getCurrentWatermarkMs() + 1))
+        state.update((ids_a.tolist(), us_a.tolist(), sent_a.tolist()))
         if emit.any():
             yield pd.DataFrame({"id": ids_a[emit], "key_kind": kind, "key": k,
                                 "created_us": us_a[emit], "fails": count[emit]})
     return fn
 
 
-def run_lockout_alerts(spark: SparkSession, root: str, out: str, watermark: str = "1 day",
+def run_lockout_alerts(spark: SparkSession, root: str, out: str,
                        user_limit: int = USER_FAILURE_LIMIT, ip_limit: int = IP_FAILURE_LIMIT,
                        window_us: int = WINDOW_US, max_files_per_trigger: int | None = None) -> None:
     a = stream_table(spark, root, "pin_attempts", max_files_per_trigger)
     f = a.where((F.col("success") == F.lit(False)) & F.col("created_at").isNotNull())
-    keyed = f.select("id", "created_at", F.unix_micros("created_at").alias("created_us"),
-                     F.explode(F.array(
-                         F.struct(F.lit("user").alias("key_kind"),
-                                  F.col("user_id").cast("string").alias("key")),
-                         F.struct(F.lit("ip").alias("key_kind"), F.col("ip").alias("key"))))
-                     .alias("k")).select("id", "created_at", "created_us", "k.key_kind", "k.key")
-    keyed = keyed.where(F.col("key").isNotNull())
-    alerts = (keyed.withWatermark("created_at", watermark).groupBy("key_kind", "key")
-              .applyInPandasWithState(_alerts(user_limit, ip_limit, window_us), OUTPUT, STATE,
-                                      "update", GroupStateTimeout.EventTimeTimeout))
+    us = F.unix_micros("created_at")
+    kinds = F.array(F.struct(F.lit("user").alias("key_kind"), F.col("user_id").cast("string").alias("key")),
+                    F.struct(F.lit("ip").alias("key_kind"), F.col("ip").alias("key")))
+    keyed = (f.select("id", us.alias("created_us"), F.explode(kinds).alias("k"))
+             .select("id", "created_us", "k.key_kind", "k.key").where(F.col("key").isNotNull()))
+    first = F.floor(F.col("created_us") / F.lit(window_us)).cast("long")
+    sliced = keyed.select("*", F.explode(F.array(first, first + 1)).alias("slice"))
+    alerts = sliced.groupBy(*KEYS).applyInPandasWithState(
+        _alerts(user_limit, ip_limit, window_us), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
     run_to_completion(alerts, batch_sink(f"{out}/alerts"), f"{out}/_checkpoint", "update")
 
 

@@ -49,7 +49,7 @@ def test_stream_stock_positions_equals_batch(spark, tmp_path, folder):
 def test_stream_sessions_equals_batch(spark, tmp_path, folder):
     root, path, second = _stage(spark, tmp_path, folder, "gateway_requests")
     out = str(tmp_path / "out")
-    _run_twice(lambda r, o, **k: sessions.run_session_touches(spark, r, o, watermark="400 days", **k),
+    _run_twice(lambda r, o, **k: sessions.run_session_touches(spark, r, o, **k),
                root, path, second, out)
     got = sessions.read_session_touches(spark, root, out)
     assert rows_of_spark(got) == rows_of_spark(A.touch_sessions(spark, root))
@@ -59,7 +59,7 @@ def test_stream_sessions_equals_batch(spark, tmp_path, folder):
 def test_stream_lockouts_equals_batch(spark, tmp_path, folder):
     root, path, second = _stage(spark, tmp_path, folder, "pin_attempts")
     out = str(tmp_path / "out")
-    _run_twice(lambda r, o, **k: lockouts.run_lockout_alerts(spark, r, o, watermark="400 days", **k),
+    _run_twice(lambda r, o, **k: lockouts.run_lockout_alerts(spark, r, o, **k),
                root, path, second, out)
     got = lockouts.read_lockout_alerts(spark, out)
     # batch form: counts up to and including each failure, per user and per address
