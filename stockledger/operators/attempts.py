@@ -62,35 +62,37 @@ def locked_at_quarter_hours(attempts: DataFrame, key: str, limit: int) -> DataFr
 
 def trailing_counts(events: DataFrame, kinds: dict[str, str], count_if: F.Column,
                     order_id: str = "id", ts: str = "created_at",
-                    window_us: int = WINDOW_US, include_self: bool = False) -> DataFrame:
+                    window_us: int = WINDOW_US, include_self: bool = False,
+                    after_start: tuple[str, ...] = ()) -> DataFrame:
     """Per event and key kind, the matching events before it in the trailing window.
 
     ``kinds`` maps an output name to a key column.  "Before" means earlier in
     (ts, order_id) order, and the window reaches back ``window_us`` including
-    its start.  With ``include_self`` the event counts itself too.  Returns
-    (order_id, <name>...) with 0 for null keys; an event without a time
-    neither counts nor is counted.
+    its start, except for the kinds named in ``after_start``.  With
+    ``include_self`` the event counts itself too.  Returns (order_id, <name>...)
+    with 0 for null keys; an event without a time neither counts nor is counted.
+
+    A matching event adds one when it happens and takes it away when it leaves
+    the window, so one running sum counts every window in a single pass.
     """
     base = events.select(order_id, micros(ts).alias("_us"), count_if.cast("int").alias("_hit"),
                          *[F.col(c).cast("string").alias("_k_" + n) for n, c in kinds.items()])
     stacked = base.select(
-        order_id, "_us", "_hit",
-        F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col("_k_" + n).alias("key"))
+        order_id, "_us", F.coalesce("_hit", F.lit(0)).alias("_hit"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col("_k_" + n).alias("key"),
+                                     F.lit(window_us + (n not in after_start)).alias("span"))
                             for n in kinds])).alias("_kk")
-    ).select(order_id, "_us", "_hit", "_kk.kind", "_kk.key").where(
+    ).select(order_id, "_us", "_hit", "_kk.*").where(
         F.col("key").isNotNull() & F.col("_us").isNotNull())
     stacked = stacked.withColumn("_b", F.floor(F.col("_us") / F.lit(window_us)).cast("bigint"))
-    real = stacked.withColumn("_real", F.lit(True))
-    ghosts = (stacked.where(F.col("_hit") == 1).withColumn("_b", F.col("_b") + 1)
-              .withColumn("_real", F.lit(False)))
-    both = real.unionByName(ghosts)
-    w_range = Window.partitionBy("kind", "key", "_b").orderBy("_us").rangeBetween(-window_us, 0)
-    w_ties = (Window.partitionBy("kind", "key", "_b", "_us").orderBy(order_id)
-              .rowsBetween(0 if not include_self else 1, Window.unboundedFollowing))
-    counted = both.select(
-        order_id, "kind", "_real",
-        (F.sum("_hit").over(w_range)
-         - F.coalesce(F.sum("_hit").over(w_ties), F.lit(0))).alias("n"))
+    step = lambda us, d: F.struct(us.alias("_us"), F.lit(d).alias("_hit"))
+    carried = (stacked.where(F.col("_hit") == 1)
+               .select(order_id, "kind", "key", (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real"),
+                       F.inline(F.array(step(F.col("_us"), 1), step(F.col("_us") + F.col("span"), -1)))))
+    both = stacked.drop("span").withColumn("_real", F.lit(True)).unionByName(carried)
+    w = (Window.partitionBy("kind", "key", "_b").orderBy("_us", "_real", order_id)
+         .rowsBetween(Window.unboundedPreceding, 0 if include_self else -1))
+    counted = both.withColumn("n", F.sum("_hit").over(w))
     per = counted.where("_real").groupBy(order_id).pivot("kind", list(kinds)).agg(F.first("n"))
     out = events.select(order_id).join(per, order_id, "left")
     return out.select(order_id, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
@@ -104,3 +106,19 @@ def rolling_failures(attempts: DataFrame) -> DataFrame:
     return c.select("id", "user_fails", "ip_fails",
                     (F.col("user_fails") >= USER_FAILURE_LIMIT).alias("user_locked"),
                     (F.col("ip_fails") >= IP_FAILURE_LIMIT).alias("ip_locked"))
+
+
+def lockout_policy_gap(attempts: DataFrame) -> DataFrame:
+    """Attempts the gateway's throttle refuses but the database function's lets through.
+
+    The function counts only the user's own failures, and one exactly fifteen
+    minutes old no longer counts there.
+    """
+    c = trailing_counts(attempts, {"user_fails": "user_id", "function_fails": "user_id", "ip_fails": "ip"},
+                        F.col("success") == F.lit(False), after_start=("function_fails",))
+    by_user = F.col("user_fails") >= USER_FAILURE_LIMIT
+    gap = c.where((by_user | (F.col("ip_fails") >= IP_FAILURE_LIMIT))
+                  & (F.col("function_fails") < USER_FAILURE_LIMIT))
+    return attempts.join(gap, "id").select(
+        "id", "user_id", "ip", "created_at", "success", "user_fails", "function_fails", "ip_fails",
+        F.when(by_user, "window_edge").otherwise("address").alias("reason"))

@@ -70,3 +70,37 @@ def rank_spread(df: DataFrame, keys: list[str], order: list, name: str = "rank",
     j = local.join(offsets, cond)
     return j.select(*df.columns,
                     (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str], value: str,
+                   start: DataFrame | None = None, total: str = "total", position: str = "position",
+                   partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` and 1-based position within ``keys``, skew-safe.
+
+    Rows are range partitioned by (keys, order), all ascending, so a hot key
+    spans several partitions.  Sums run within each partition's share of a key
+    and are shifted by what its earlier shares add up to.  ``start`` may give
+    (keys, start): what a key's sum begins with.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    local = (df.repartitionByRange(n, *keys, *order).withColumn("_p", F.spark_partition_id())
+             .checkpoint(eager=True))
+    shares = local.groupBy("_p", *keys).agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = shares.select(F.col("_p").alias("_op"), *keys,
+                           F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_before"),
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows"))
+    if start is not None:
+        shifts = shifts.join(start, keys, "left").withColumn(
+            "_before", F.col("_before") + F.coalesce("start", F.lit(0))).drop("start")
+    for k in keys:
+        shifts = shifts.withColumnRenamed(k, "_ok_" + k)
+    w = Window.partitionBy("_p", *keys).orderBy(*order)
+    run = (local.withColumn("_run", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("_pos", F.row_number().over(w)))
+    same = [F.col("_p") == F.col("_op")] + [F.col(k).eqNullSafe(F.col("_ok_" + k)) for k in keys]
+    return run.join(shifts, same).select(
+        *df.columns, (F.col("_before") + F.col("_run")).alias(total),
+        (F.col("_rows") + F.col("_pos")).cast("bigint").alias(position))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.functions.hashing import sha256_hex
 from stockledger.operators.access import may_delete
+from stockledger.operators.identity import assign_ids, running_totals
 from stockledger.policy import SESSION_TTL
 
 
@@ -25,9 +26,7 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
         F.struct(F.col("created_at").alias("t"), F.lit(1).alias("d")),
         F.struct(F.col("expires_at").alias("t"), F.lit(-1).alias("d")))).alias("e")
     ).select("user_id", "e.t", "e.d")
-    w = (Window.partitionBy("user_id").orderBy("t", "d")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    run = ev.withColumn("live", F.sum("d").over(w))
+    run = running_totals(ev, ["user_id"], ["t", "d"], "d", total="live")
     peak = run.groupBy("user_id").agg(
         F.max("live").alias("peak"),
         F.min_by("t", F.struct(-F.col("live"), F.col("t"))).alias("peak_at"))
@@ -82,18 +81,25 @@ def cascade_delete(parent: DataFrame, child: DataFrame, parent_key: str, child_f
 def first_login_at_or_after(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Sweep time of each session: its user's first successful login at or after expiry.
 
-    An as-of lookup done as one ordered scan per user over sessions and
+    An as-of lookup done as one ordered scan per user and day over sessions and
     logins together: at equal instants the session sorts first, so a login
-    exactly at expiry sweeps it.
+    exactly at expiry sweeps it.  Where the day has no such login, the first
+    one of a later day counts.
     """
     s = sessions.select(F.col("user_id"), F.col("expires_at").alias("t"), F.lit(0).alias("k"),
                         F.col("id").alias("session_id"), F.lit(None).cast("timestamp").alias("lt"))
     lg = logins.select("user_id", F.col("ts").alias("t"), F.lit(1).alias("k"),
                        F.lit(None).cast("bigint").alias("session_id"), F.col("ts").alias("lt"))
-    w = (Window.partitionBy("user_id").orderBy("t", "k")
-         .rowsBetween(0, Window.unboundedFollowing))
-    return (s.unionByName(lg).withColumn("swept_at", F.min("lt").over(w))
-            .where(F.col("k") == 0).select("session_id", "swept_at"))
+    both = s.unionByName(lg).withColumn("day", F.to_date("t"))
+    later = (Window.partitionBy("user_id").orderBy(F.desc("day"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    days = (both.groupBy("user_id", "day").agg(F.min("lt").alias("first"))
+            .select("user_id", "day", F.min("first").over(later).alias("later_day")))
+    w = (Window.partitionBy("user_id", "day").orderBy(F.desc("t"), F.desc("k"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return (both.withColumn("same_day", F.min("lt").over(w)).where(F.col("k") == 0)
+            .join(days, ["user_id", "day"])
+            .select("session_id", F.coalesce("same_day", "later_day").alias("swept_at")))
 
 
 def token_requests_resolved(requests: DataFrame, sessions: DataFrame, sweeps: DataFrame | None,
@@ -150,7 +156,6 @@ def open_sessions(logins: DataFrame, sessions: DataFrame, ttl=SESSION_TTL,
 
     key = secret or _secrets.token_hex(32)
     hw = sessions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("hw"))
-    from stockledger.operators.identity import assign_ids
     numbered = assign_ids(logins, ["ts", "seq"], hw)
     token = F.sha2(F.concat(F.lit(key), F.lit(":"), F.col("seq").cast("string")), 256)
     out = numbered.withColumn("token", token)

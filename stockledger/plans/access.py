@@ -99,6 +99,11 @@ def rolling_failures(spark: SparkSession, root: str) -> DataFrame:
     return attempts.rolling_failures(Tables(spark, root).pin_attempts)
 
 
+def lockout_policy_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Logged attempts that only the gateway's throttle would refuse."""
+    return attempts.lockout_policy_gap(Tables(spark, root).pin_attempts)
+
+
 def linked_login_groups(spark: SparkSession, root: str) -> DataFrame:
     """Users linked through shared client addresses, as connected groups."""
     a = Tables(spark, root).pin_attempts.select("user_id", "ip").where(F.col("user_id").isNotNull())
@@ -366,6 +371,24 @@ c AS (
 SELECT id, user_fails, ip_fails, user_fails >= 5 AS user_locked, ip_fails >= 20 AS ip_locked FROM c
 """
 
+LOCKOUT_POLICY_GAP_SQL = """
+WITH a AS (SELECT * FROM pin_attempts WHERE created_at IS NOT NULL),
+earlier AS (
+  SELECT x.id, y.user_id = x.user_id AS same_user, y.ip = x.ip AS same_ip,
+         y.created_at > x.created_at - INTERVAL 15 MINUTE AS inside
+  FROM a x JOIN a y ON y.success = FALSE AND y.created_at >= x.created_at - INTERVAL 15 MINUTE
+   AND (y.created_at < x.created_at OR (y.created_at = x.created_at AND y.id < x.id))),
+c AS (
+  SELECT id, count(*) FILTER (WHERE same_user) AS user_fails,
+         count(*) FILTER (WHERE same_user AND inside) AS function_fails,
+         count(*) FILTER (WHERE same_ip) AS ip_fails
+  FROM earlier GROUP BY id)
+SELECT a.id, user_id, ip, created_at, success, user_fails, function_fails, ip_fails,
+       CASE WHEN user_fails >= 5 THEN 'window_edge' ELSE 'address' END AS reason
+FROM a JOIN c USING (id)
+WHERE (user_fails >= 5 OR ip_fails >= 20) AND function_fails < 5
+"""
+
 LIVE_SESSIONS_SQL = """
 SELECT id, user_id, created_at, expires_at FROM shop_sessions
 WHERE expires_at > TIMESTAMPTZ '2026-07-01 00:00:00+00'

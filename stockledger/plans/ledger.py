@@ -27,6 +27,18 @@ def ledger_stock_positions(spark: SparkSession, root: str) -> DataFrame:
     return ledger.stock_positions(t.item_stock, movements_of(t))
 
 
+def stock_card(spark: SparkSession, root: str) -> DataFrame:
+    """Running balance per item and location, to trace where a stock figure came from."""
+    t = Tables(spark, root)
+    return ledger.stock_card(t.item_stock, movements_of(t))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Items that customers buy in the same sale, per store."""
+    t = Tables(spark, root)
+    return ledger.items_bought_together(t.txn_headers, t.txn_lines)
+
+
 def low_stock_report(spark: SparkSession, root: str) -> DataFrame:
     """Every catalogue item labelled out, low or ok from its ledger stock."""
     t = Tables(spark, root)
@@ -404,3 +416,35 @@ SELECT s.item_id, s.store_id, s.name, s.qty, last.last_sale_date
 FROM status s LEFT JOIN last USING (item_id), e
 WHERE s.qty > 0 AND (last.last_sale_date IS NULL OR last.last_sale_date <= e.d - INTERVAL 30 DAY)
 """
+
+STOCK_CARD_SQL = "WITH " + POSITIONS_CTE + """,
+card AS (
+  SELECT m.*, row_number() OVER w AS entry_no,
+         CAST(coalesce(o.opening, 0) + sum(m.qty) OVER w AS DECIMAL(28,3)) AS balance
+  FROM movements m LEFT JOIN opening o USING (item_id, location_id)
+  WHERE m.location_id IS NOT NULL
+  WINDOW w AS (PARTITION BY m.item_id, m.location_id
+               ORDER BY m.txn_date NULLS FIRST, m.transaction_id, m.line_id, m.leg
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT line_id, leg, item_id, location_id, transaction_id, txn_date, qty, entry_no, balance,
+       balance < 0 AND balance - qty >= 0 AS turned_negative
+FROM card
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH basket AS (
+  SELECT DISTINCT h.store_id, h.id AS txn, l.item_id
+  FROM txn_headers h JOIN txn_lines l ON l.transaction_id = h.id
+  WHERE h.type = 'sale' AND l.item_id IS NOT NULL AND l.qty > 0),
+held AS (SELECT store_id, item_id, count(*) AS n FROM basket GROUP BY ALL),
+stores AS (SELECT store_id, count(DISTINCT txn) AS n FROM basket GROUP BY ALL),
+pairs AS (
+  SELECT a.store_id, a.item_id AS item_a, b.item_id AS item_b, count(*) AS n
+  FROM basket a JOIN basket b ON a.txn = b.txn AND a.item_id < b.item_id GROUP BY ALL)
+SELECT p.store_id, item_a, item_b, p.n, x.n, y.n, s.n,
+       CAST(p.n AS DOUBLE) * s.n / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs p
+JOIN held x ON x.store_id IS NOT DISTINCT FROM p.store_id AND x.item_id = item_a
+JOIN held y ON y.store_id IS NOT DISTINCT FROM p.store_id AND y.item_id = item_b
+JOIN stores s ON s.store_id IS NOT DISTINCT FROM p.store_id
+"""
