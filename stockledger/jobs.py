@@ -208,6 +208,16 @@ def void_transactions(spark, inp, out):
         "item_stock": _set_stock(t.item_stock, fixed)})
 
 
+def amend_transactions(spark, inp, out):
+    """Headers and lines as the log leaves them, and stock corrected for the changes."""
+    t = Tables(spark, inp)
+    fixes = writes.stock_amendments(t)
+    fixed = fixes.join(ledger.opening_stock(t.item_stock), ["item_id", "location_id"], "left").select(
+        "item_id", "location_id", (F.coalesce("opening", F.lit(0)) + F.col("correction")).alias("qty"))
+    return _out(spark, out, writes.replay_accepted(t, ("txn_headers", "txn_lines"))
+                | {"item_stock": _set_stock(t.item_stock, fixed)})
+
+
 def merge_duplicate_items(spark, inp, out):
     t = Tables(spark, inp)
     report, mapping = C.merge_duplicate_items(t.stock_items, t.txn_lines, t.item_stock)
@@ -237,7 +247,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], dict]] = {
         config_fetch_audit, release_check, insert_lines_from_log, upsert_item_stock,
         update_items_from_log, delete_lines_from_log, delete_staff_cascade,
         sweep_expired_sessions, open_sessions, post_sales, post_stock_in, transfer_stock,
-        set_location_stock, void_transactions, merge_duplicate_items, apply_write_log)
+        set_location_stock, void_transactions, amend_transactions, merge_duplicate_items, apply_write_log)
 }
 
 

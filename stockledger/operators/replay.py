@@ -12,11 +12,10 @@ time:
   re-creates the row and later upserts and updates set columns; an insert
   on a key that already exists is ignored.
 
-Matches are equi-joins on the matched columns.  They are evaluated on the
-values rows were created with, which is exact while no command changes a
-column that later commands match on; the log is cut into segments after
-every command that does, and segments run in order with the state
-checkpointed between them.  Upserts on id-keyed tables insert (their id is
+Matches are equi-joins on the matched columns, evaluated on the values rows
+were created with.  That is exact until a command matches on a column that an
+earlier one changed: there the log is cut, and segments run in order with the
+state checkpointed between them.  Upserts on id-keyed tables insert (their id is
 never supplied).
 """
 
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 
 from stockledger.functions import payload as P
 from stockledger.operators import mutations as M
-from stockledger.operators.identity import assign_ids
+from stockledger.operators.identity import assign_ids, running_totals
 from stockledger.session import checkpoint_dir
 
 STOCK_KEY = ("item_id", "location_id")
@@ -99,11 +98,7 @@ def apply_stock_table(table: DataFrame, cmds: DataFrame, schema: T.StructType) -
     """One segment of commands on the per-location stock, keyed by (item_id, location_id)."""
     cols = ("qty",)
     key = list(STOCK_KEY)
-    creates = _typed_values(cmds.where(F.col("op").isin("insert", "upsert")), schema,
-                            ("item_id", "location_id", "qty"))
-    creates = creates.where(F.col("v_item_id").isNotNull() & F.col("v_location_id").isNotNull()).select(
-        "seq", "ts", "pos", "op", F.col("v_item_id").alias("item_id"),
-        F.col("v_location_id").alias("location_id"), "v_qty", "s_qty")
+    creates = M.stock_payload(cmds.where(F.col("op").isin("insert", "upsert")))
     base = table.dropDuplicates(key).select(*key, "qty", F.lit(True).alias("_base"))
     created = creates.select(*key).distinct().join(base.select(*key), key, "left_anti")
     rows = base.select(*key, "qty").unionByName(
@@ -137,16 +132,29 @@ def apply_stock_table(table: DataFrame, cmds: DataFrame, schema: T.StructType) -
     return kept.select(*key, qty.cast("decimal(18,3)").alias("qty"))
 
 
-def _segment_cuts(cmds: DataFrame, schema: T.StructType, cols, immutable) -> list:
-    """(ts, seq) after which the log must be cut: updates changing a matched column."""
+def _segment_cuts(cmds: DataFrame, schema: T.StructType, cols, immutable, keyed_stock: bool) -> list:
+    """(ts, seq) of commands that match on a column changed since the last such command.
+
+    One cut per change that a later match depends on; the driver reads only these.
+    """
     spec, vals = _set_commands(cmds, schema, cols)
-    matched = {k for r in spec.select(F.explode("keys").alias("k")).distinct().collect()
-               for k in [r["k"]]} - set(immutable)
+    matched = {r["k"] for r in spec.select(F.explode("keys").alias("k")).distinct().collect()} - set(immutable)
     if not matched:
         return []
-    changes = reduce(lambda a, b: a | b, [F.col("s_" + c) for c in cols if c in matched], F.lit(False))
-    cut = vals.where(changes).select("seq").distinct().join(cmds.select("seq", "ts"), "seq")
-    return [(r["ts"], r["seq"]) for r in cut.orderBy("ts", "seq").collect()]
+    at = cmds.select("seq", "ts")
+    sets = reduce(lambda a, b: a | b, [F.col("s_" + c) for c in cols if c in matched], F.lit(False))
+    changes = vals.where(sets).select("seq").join(at, "seq")
+    if keyed_stock:
+        # a new or upserted stock row gets its quantity from the command
+        changes = changes.unionByName(cmds.where(F.col("op").isin("insert", "upsert")).select("seq", "ts"))
+    depends = spec.where(F.exists("keys", lambda k: k.isin(*matched))).select("seq", "ts")
+    mark = lambda df, change, match: df.select("ts", "seq", F.lit(change).alias("change"), F.lit(match).alias("match"))
+    marked = mark(changes, 1, 0).unionByName(mark(depends, 0, 1)).groupBy("ts", "seq").agg(
+        F.max("change").alias("change"), F.max("match").alias("match"))
+    seen = running_totals(marked, [], ["ts", "seq"], "change").where("match = 1").withColumn(
+        "before", F.col("total") - F.col("change"))
+    first = seen.where("before > 0").groupBy("before").agg(F.min(F.struct("ts", "seq")).alias("at"))
+    return sorted((r["at"]["ts"], r["at"]["seq"]) for r in first.collect())
 
 
 def apply_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols,
@@ -154,15 +162,11 @@ def apply_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols,
     """All of one table's commands, in (ts, seq) order."""
     cols = tuple(c for c in cols if not (keyed_stock and c in STOCK_KEY))
     immutable = STOCK_KEY if keyed_stock else ("id",)
-    cuts = _segment_cuts(cmds, schema, cols if not keyed_stock else ("qty",), immutable)
+    cuts = _segment_cuts(cmds, schema, cols, immutable, keyed_stock)
     bounds = [None] + cuts + [None]
     state = table
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        seg = cmds
-        if lo is not None:
-            seg = seg.where(F.struct("ts", "seq") > F.struct(F.lit(lo[0]), F.lit(lo[1])))
-        if hi is not None:
-            seg = seg.where(F.struct("ts", "seq") <= F.struct(F.lit(hi[0]), F.lit(hi[1])))
+        seg = M.between(cmds, lo, hi)
         state = (apply_stock_table(state, seg, schema) if keyed_stock
                  else apply_id_table(state, seg, schema, cols))
         checkpoint_dir(table.sparkSession)

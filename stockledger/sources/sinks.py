@@ -1,14 +1,17 @@
 """Writing outputs as new, complete table versions that a rerun never duplicates.
 
 Parquet has no in-place update or multi-table commit, so every output is a
-new folder.  A folder is complete once Spark's committer has written its
-``_SUCCESS`` marker; publishing into a complete folder is a no-op, which
-makes reruns after a stop (and replayed streaming batches) harmless.
-Nothing is ever deleted or overwritten.
+new folder.
+It is written to a hidden folder beside its place and renamed into it once
+complete, so a stop at any point leaves either no table or a whole one.
+Publishing where a whole table stands does nothing, which makes reruns and
+replayed streaming batches harmless.  Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,19 +37,22 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as the table at ``path`` unless a complete version is already there.
 
-    Returns True when this call wrote it.  A folder left by a stopped run
-    holds only the committer's hidden staging files and is completed by
-    appending; a folder with visible data but no marker is refused.
+    Returns True when this call wrote it.  What a stopped run left beside the
+    table is never read; a folder with data but no completion marker is refused.
     """
     spark = df.sparkSession
     if is_complete(spark, path):
         return False
     if has_visible_files(spark, path):
         raise RuntimeError(f"{path} holds data without a completion marker; refusing to write")
-    w = df.write.mode("append")
+    fs, target, jvm = _fs(spark, path)
+    staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(staging.toString())
+    if not fs.rename(staging, target):
+        raise RuntimeError(f"could not move the finished table to {path}")
     return True
 
 

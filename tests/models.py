@@ -178,22 +178,19 @@ def replay(tables, cmds):
         name, op = o.get("table"), o.get("op")
         if name == "item_locations":
             stock = tables[name]
-            if op in ("insert", "upsert"):
+            if op == "upsert":
+                pairs = {k: [q, None] for k, q in stock.items()}
+                stock.update({k: q for k, (q, _) in apply_upserts(pairs, [(None, None, o)]).items()})
+            elif op == "insert":
                 rows = _rows_of(o.get("values"))
                 try:
                     typed = [(cast(r.get("item_id"), "int"), cast(r.get("location_id"), "int"),
-                              "qty" in r, cast(r.get("qty"), "dec", 3)) for r in rows or []]
+                              cast(r.get("qty"), "dec", 3)) for r in rows or []]
                 except Exception:
                     continue
-                if rows is None:
-                    continue
-                for i, lo, has_q, q in typed:
-                    if i is None or lo is None:
-                        continue
-                    if (i, lo) not in stock:
-                        stock[(i, lo)] = q if has_q else None
-                    elif op == "upsert" and has_q:
-                        stock[(i, lo)] = q
+                if all(i is not None and lo is not None for i, lo, _ in typed):
+                    for i, lo, q in typed:
+                        stock.setdefault((i, lo), q)
             elif op in ("update", "delete"):
                 eqs = compile_match(o.get("match"), STOCK)
                 if eqs is None:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from stockledger import jobs
+from stockledger.sources.sinks import publish
 from stockledger.sources.tables import Tables
 
 from tests.compare import rows_of_spark, sf_dir
@@ -33,3 +34,13 @@ def test_jobs_chain_through_their_output(spark, tmp_path):
     jobs.post_stock_in(spark, inp, out)
     t = Tables(spark, out)
     assert t.item_stock.count() > 0 and t.stock_items.count() == Tables(spark, inp).stock_items.count()
+
+
+def test_a_table_is_published_after_a_stopped_run(spark, tmp_path):
+    """Half-written files beside the table, as a stop leaves them, do not stand in the way."""
+    left = tmp_path / "_t.parquet.stopped"
+    left.mkdir()
+    (left / "part-0.parquet").write_bytes(b"made up for the test: half a file")
+    path = str(tmp_path / "t.parquet")
+    assert publish(spark.range(3), path) and not publish(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3

@@ -1,10 +1,18 @@
 """Authorisation and the ordered replay of accepted commands against sequential versions."""
 
+import datetime as dt
+import json
+from collections import defaultdict
+from decimal import Decimal
+
 import pytest
 
 from stockledger.plans import access as A
 from stockledger.plans import writes as W
-from stockledger.policy import STORED_TABLE
+from stockledger import schemas
+from stockledger.operators.replay import apply_table
+from stockledger.operators.requests import parse_requests
+from stockledger.policy import STORED_TABLE, WRITABLE_COLUMNS
 from stockledger.sources.tables import Tables
 
 from tests import models
@@ -54,7 +62,7 @@ def test_authorize_writes_matches_model(spark):
 def test_apply_write_log_matches_sequential_replay(spark, folder):
     root = sf_dir(folder)
     t = Tables(spark, root)
-    accepted = {r.seq for r in W.authorize_writes(spark, root).collect() if r.reason == "accepted"}
+    accepted = {r.seq for r in W._authorized(t)[0].collect() if r.reason == "accepted"}
     cmds = sorted(((r.ts, r.seq, models.loads(r.body)) for r in W.commands(t).collect()
                    if r.seq in accepted), key=lambda c: (c[0], c[1]))
     tables = {"_hw": {}}
@@ -75,3 +83,64 @@ def test_apply_write_log_matches_sequential_replay(spark, folder):
             assert {(r.item_id, r.location_id): r.qty for r in rows} == want[g], g
         else:
             assert {r.id: r.asDict() for r in rows} == want[g], g
+    amended = {(r.item_id, r.location_id): (r.correction, r.n_txns) for r in W.stock_amendments(t).collect()}
+    after = {"txn_headers": want["transactions"], "txn_lines": want["transaction_items"]}
+    assert amended == _amendments(spark, t, after)
+
+
+def _amendments(spark, t, after):
+    """Movements by pair and posted transaction, after the log minus before it."""
+    posted = {r.id for r in t.txn_headers.select("id").collect()}
+    default = {}
+    for r in t.shop_locations.where("is_default").collect():
+        default[r.store_id] = min(r.id, default.get(r.store_id, r.id))
+    off = defaultdict(lambda: defaultdict(Decimal))
+
+    def add(headers, lines, sign):
+        for ln in lines:
+            h = headers.get(ln["transaction_id"])
+            if h is None or h["id"] not in posted or ln["item_id"] is None or ln["qty"] is None:
+                continue
+            if h["type"] == "transfer":
+                legs = [(h["from_location_id"], -ln["qty"]), (h["to_location_id"], ln["qty"])]
+            elif h["type"] in ("sale", "stock_in"):
+                at = [ln["location_id"], h["location_id"], default.get(h["store_id"])]
+                legs = [(next((x for x in at if x is not None), None), ln["qty"] * (-1 if h["type"] == "sale" else 1))]
+            else:
+                continue
+            for place, qty in legs:
+                if place is not None:
+                    off[ln["item_id"], place][h["id"]] += sign * qty
+
+    add(after["txn_headers"], after["txn_lines"].values(), 1)
+    add({r.id: r.asDict() for r in t.txn_headers.collect()}, [r.asDict() for r in t.txn_lines.collect()], -1)
+    sums = {k: (sum(v.values()), sum(q != 0 for q in v.values())) for k, v in off.items()}
+    return {k: v for k, v in sums.items() if v[0] != 0}
+
+
+def _stock_after(spark, commands):
+    """Stock of made-up (item, location) pairs after made-up commands on it."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [(n, start + dt.timedelta(minutes=n), "POST", True, None,
+             json.dumps({"token": "t", "table": "item_locations", **c})) for n, c in enumerate(commands)]
+    requests = spark.createDataFrame(rows, schemas.TABLES["gateway_requests"])
+    stock = spark.createDataFrame([(1, 1, Decimal(5))], schemas.ITEM_STOCK)
+    out = apply_table(stock, parse_requests(requests).checkpoint(), schemas.ITEM_STOCK, WRITABLE_COLUMNS["item_locations"], True)
+    return {(r.item_id, r.location_id): int(r.qty) for r in out.collect()}
+
+
+def test_stock_upserts_need_their_whole_key_once(spark):
+    row = {"item_id": 1, "location_id": 1, "qty": 9}
+    both = "item_id, location_id"
+    assert _stock_after(spark, [{"op": "upsert", "values": [row, row], "onConflict": both}]) == {(1, 1): 5}
+    assert _stock_after(spark, [{"op": "upsert", "values": row, "onConflict": "item_id"}]) == {(1, 1): 5}
+    assert _stock_after(spark, [{"op": "upsert", "values": row, "onConflict": both}]) == {(1, 1): 9}
+
+
+def test_matches_see_what_earlier_commands_changed(spark):
+    put = lambda item, qty: {"op": "upsert", "onConflict": "item_id,location_id",
+                             "values": {"item_id": item, "location_id": 1, "qty": qty}}
+    change = lambda old, new: {"op": "update", "match": {"qty": old}, "values": {"qty": new}}
+    assert _stock_after(spark, [put(1, 9), {"op": "delete", "match": {"qty": 9}}]) == {}
+    assert _stock_after(spark, [change(5, 6), put(2, 6), change(6, 7), change(7, 8), put(3, 7)]) == {
+        (1, 1): 8, (2, 1): 8, (3, 1): 7}
