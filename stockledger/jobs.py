@@ -147,7 +147,8 @@ def open_sessions(spark, inp, out):
     """Sweep expired sessions of logging-in users, then append one session per login.
 
     The session table stores only token hashes; the raw tokens come back
-    to the caller as the ``issued_tokens`` DataFrame and are never written.
+    to the caller as the ``issued_tokens`` DataFrame and are never written.  A
+    rerun that finds the table complete stored no hashes, so it returns none.
     """
     t = Tables(spark, inp)
     verdicts, _ = access.gateway_lockout_replay(t)
@@ -156,7 +157,8 @@ def open_sessions(spark, inp, out):
     kept = t.shop_sessions.join(gone, "id", "left_anti")
     written = _out(spark, out, {
         "shop_sessions": kept.unionByName(new.select(*t.shop_sessions.columns))})
-    written["issued_tokens"] = new.select("seq", "id", "user_id", "token")
+    if written["shop_sessions"]:
+        written["issued_tokens"] = new.select("seq", "id", "user_id", "token")
     return written
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hmac
+import secrets
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.functions.hashing import sha256_hex
@@ -150,15 +154,18 @@ def open_sessions(logins: DataFrame, sessions: DataFrame, ttl=SESSION_TTL,
     raw token is derived from a random per-run secret and the request's
     seq, so a recomputed partition yields the same tokens without the raw
     tokens ever being written anywhere; only their SHA-256 is stored.  The
-    ``token`` column is for handing back to the caller.
+    ``token`` column is for handing back to the caller.  Tokens are made in
+    Python because a literal secret would show in plans and event logs.
     """
-    import secrets as _secrets
+    key = (secret or secrets.token_hex(32)).encode()
+
+    @F.pandas_udf("string")
+    def new_token(seq: pd.Series) -> pd.Series:
+        return seq.map(lambda n: hmac.new(key, str(n).encode(), "sha256").hexdigest())
 
-    key = secret or _secrets.token_hex(32)
     hw = sessions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("hw"))
     numbered = assign_ids(logins, ["ts", "seq"], hw)
-    token = F.sha2(F.concat(F.lit(key), F.lit(":"), F.col("seq").cast("string")), 256)
-    out = numbered.withColumn("token", token)
+    out = numbered.withColumn("token", new_token("seq"))
     secs = int(ttl.total_seconds())
     return out.select("seq", "id", "user_id", sha256_hex("token").alias("token_hash"),
                       F.col("ts").alias("created_at"), F.col("ts").alias("last_used_at"),

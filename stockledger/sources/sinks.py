@@ -46,6 +46,9 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     if has_visible_files(spark, path):
         raise RuntimeError(f"{path} holds data without a completion marker; refusing to write")
     fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):  # an interrupted direct write left only its hidden files
+        (df.write.mode("append").partitionBy(*partition_by or []).parquet(path))
+        return True
     staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
     w = df.write.mode("errorifexists")
     if partition_by:

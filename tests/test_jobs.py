@@ -1,5 +1,6 @@
 """Standalone jobs publish complete tables, never overwrite, and rerun harmlessly."""
 
+import hashlib
 import os
 
 import pytest
@@ -28,6 +29,15 @@ def test_job_publishes_and_reruns_without_change(spark, tmp_path, job):
         assert rows_of_spark(spark.read.parquet(os.path.join(out, f"{n}.parquet"))) == snapshot[n]
 
 
+def test_returned_tokens_open_the_stored_sessions(spark, tmp_path):
+    out = str(tmp_path / "v2")
+    first = jobs.open_sessions(spark, sf_dir("sf0.001"), out)["issued_tokens"]
+    stored = {r.id: r.token_hash for r in Tables(spark, out).shop_sessions.collect()}
+    tokens = first.collect()
+    assert tokens and all(stored[r.id] == hashlib.sha256(r.token.encode()).hexdigest() for r in tokens)
+    assert "issued_tokens" not in jobs.open_sessions(spark, sf_dir("sf0.001"), out)
+
+
 def test_jobs_chain_through_their_output(spark, tmp_path):
     inp = sf_dir("sf0.001")
     out = str(tmp_path / "v2")
