@@ -1,6 +1,7 @@
 """Authorisation and the ordered replay of accepted commands against sequential versions."""
 
 import datetime as dt
+import hashlib
 import json
 from collections import defaultdict
 from decimal import Decimal
@@ -58,6 +59,25 @@ def test_authorize_writes_matches_model(spark):
     assert got == _accepted_model(spark, root)
 
 
+def test_pin_retirement_audit_counts_writes_by_credential(spark):
+    root = sf_dir("sf0.001")
+    t = Tables(spark, root)
+    sent = {r.seq: (r.route, r.ts) for r in W.commands(t).select("seq", "route", "ts").collect()}
+    used = defaultdict(list)
+    for r in W._authorized(t)[0].collect():
+        route, ts = sent[r.seq]
+        used[r.user_id, route].append(ts)
+    want = {}
+    for r in t.staff.collect():
+        digest = hashlib.sha256(f"{r.id}:{r.pin}".encode()).hexdigest()
+        state = ("missing" if r.pin_hash is None else "unverifiable" if r.pin is None
+                 else "ok" if r.pin_hash == digest else "stale")
+        pins, tokens = used[r.id, "pin"], used[r.id, "token"]
+        want[r.id] = (state, len(pins), max(pins, default=None), len(tokens), max(tokens, default=None))
+    got = {r.id: tuple(r)[1:] for r in W.pin_retirement_audit(spark, root).collect()}
+    assert got == want and any(v[1] for v in want.values())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_apply_write_log_matches_sequential_replay(spark, folder):
     root = sf_dir(folder)
