@@ -42,8 +42,14 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]+", 20, literal="AKIA"),
     SecretRule("hex", "[0-9a-f]{24,}", 24),
 )
+# A private key with its body, up to the END line.  Where that is missing, the key ends with its base64: runs of 16
+# characters or more, whatever quotes or line marks lie between, and a shorter last one that is padded or ends its line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:[^A-Za-z0-9]{0,16}+[A-Za-z0-9+/=]{16,}+)*+"
+    r"(?:[^A-Za-z0-9]{1,16}+[A-Za-z0-9+/]{1,15}+(?:=|(?=[^A-Za-z0-9\n]{0,16}(?:\n|\z)))=?)?)")
 RULES = BASE_RULES + (
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", literal="PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY, literal="PRIVATE KEY-----", version=2),
     SecretRule("github", "gh[oprsu]_[A-Za-z0-9]{36,}", literal="gh"),
     SecretRule("slack", "xox[abeprs]-[A-Za-z0-9-]{10,}", literal="xox"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", literal="eyJ"),
