@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.llm import (decontamination, language, licences, near_duplicates, packing, page_text as page_texts,
-                             quality, secrets, toxicity, url_rules)
+from stockledger.llm import (decontamination, fill_middle, language, licences, mixing, near_duplicates, packing,
+                             page_text as page_texts, quality, secrets, toxicity, url_rules, whitening)
 from stockledger.llm.sampling import learning_rows
-from stockledger.llm.tables import corpus_table
+from stockledger.llm.tables import corpus_table, stored
 
 # Hosts, with their subdomains, and path prefixes that are decided by hand.
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"),
@@ -97,3 +97,33 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
     return licences.find_licences(docs, licences.train_licences(docs)).select(
         "doc_id", F.array_distinct("licences.family").alias("families"), "licences")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "source")
+    measured = stored(mixing.measure_documents(docs).drop("text"))
+    return mixing.mix_sources(measured).select(
+        "doc_id", F.col("measure.size").alias("size"), "mix.source_size", "mix.target", "mix.taken")
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of both texts."""
+    moved = fill_middle.fill_in_middle(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return moved.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                        F.sha2(output, 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(output, form), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The whitened components of every embedding, one row each."""
+    rows = corpus_table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(rows, model).where("whitening is not null")
+            .select("vec_id", F.expr("try_cast(whitening.deviation as bigint)").alias("deviation"),
+                    F.posexplode("whitening.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
