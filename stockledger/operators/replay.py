@@ -4,14 +4,16 @@ Commands on one table are folded per row instead of one statement at a
 time:
 
 * id-keyed tables (catalogue, locations, headers, lines): a row exists
-  from its creation (stored, or an insert numbered after the table's
-  highest id) until the first delete that matches it; updates matching it
+  from its creation (stored, or an insert) until the first delete that matches it; updates matching it
   in between set their supplied columns, the last supplied value winning;
 * the per-location stock, keyed by (item_id, location_id): each key's
   history is cut at its last delete; after it, the first insert or upsert
   re-creates the row and later upserts and updates set columns; an insert
   on a key that already exists is ignored.
 
+Inserted rows are numbered over the whole log at once, after the highest id the
+table ever had, so an id freed by a delete is never used again.
+
 Matches are equi-joins on the matched columns, evaluated on the values rows
 were created with.  That is exact until a command matches on a column that an
 earlier one changed: there the log is cut, and segments run in order with the
@@ -65,15 +67,30 @@ def _later(ts, seq, cts, cseq) -> F.Column:
     return F.col(cts).isNull() | (F.struct(ts, seq) > F.struct(F.col(cts), F.col(cseq)))
 
 
-def apply_id_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols) -> DataFrame:
-    """One segment of commands on an id-keyed table."""
-    ins = _typed_values(cmds.where(F.col("op").isin("insert", "upsert")), schema, cols).persist()
-    _HELD.append(ins)
-    hw = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("hw"))
-    new = assign_ids(ins.select("seq", "ts", "pos", *[F.col(p + c) for c in cols for p in ("v_",)]),
-                     ["ts", "seq", "pos"], hw)
-    new = new.select("id", *[F.col("v_" + c).alias(c) for c in cols],
-                     F.col("ts").alias("_cts"), F.col("seq").alias("_cseq"))
+def _inserts(cmds: DataFrame, schema: T.StructType, cols) -> DataFrame:
+    return _typed_values(cmds.where(F.col("op").isin("insert", "upsert")), schema, cols)
+
+
+def highest_id(table: DataFrame) -> int:
+    return table.agg(F.max("id")).first()[0] or 0
+
+
+def next_highest_id(cmds: DataFrame, schema: T.StructType, cols, highest: int) -> int:
+    """The highest id in use once all of a table's commands have run, deleted rows included."""
+    return highest + _inserts(cmds, schema, cols).count()
+
+
+def inserted_rows(cmds: DataFrame, schema: T.StructType, cols, highest: int) -> DataFrame:
+    """(id, ts, seq, columns) of every row the commands insert, numbered in order after ``highest``."""
+    start = cmds.sparkSession.range(1).select(F.lit(highest).cast("bigint").alias("hw"))
+    numbered = assign_ids(_inserts(cmds, schema, cols).select("seq", "ts", "pos", *["v_" + c for c in cols]),
+                          ["ts", "seq", "pos"], start)
+    return numbered.select("id", "ts", "seq", *[F.col("v_" + c).alias(c) for c in cols])
+
+
+def apply_id_table(table: DataFrame, new: DataFrame, cmds: DataFrame, schema: T.StructType, cols) -> DataFrame:
+    """One segment of commands on an id-keyed table; ``new`` has the rows it inserts."""
+    new = new.select("id", *cols, F.col("ts").alias("_cts"), F.col("seq").alias("_cseq"))
     base = table.select("id", *cols, F.lit(None).cast("timestamp").alias("_cts"),
                         F.lit(None).cast("bigint").alias("_cseq"))
     rows = base.unionByName(new)
@@ -158,17 +175,23 @@ def _segment_cuts(cmds: DataFrame, schema: T.StructType, cols, immutable, keyed_
 
 
 def apply_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols,
-                keyed_stock: bool = False) -> DataFrame:
-    """All of one table's commands, in (ts, seq) order."""
+                keyed_stock: bool = False, highest: int | None = None) -> DataFrame:
+    """All of one table's commands, in (ts, seq) order.
+
+    ``highest`` is the highest id ever used, where rows above the table's own
+    highest one were deleted before.
+    """
     cols = tuple(c for c in cols if not (keyed_stock and c in STOCK_KEY))
     immutable = STOCK_KEY if keyed_stock else ("id",)
     cuts = _segment_cuts(cmds, schema, cols, immutable, keyed_stock)
     bounds = [None] + cuts + [None]
+    if not keyed_stock:
+        new = inserted_rows(cmds, schema, cols, highest_id(table) if highest is None else highest)
     state = table
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         seg = M.between(cmds, lo, hi)
         state = (apply_stock_table(state, seg, schema) if keyed_stock
-                 else apply_id_table(state, seg, schema, cols))
+                 else apply_id_table(state, M.between(new, lo, hi), seg, schema, cols))
         checkpoint_dir(table.sparkSession)
         state = state.checkpoint(eager=True)
         while _HELD:

@@ -37,6 +37,12 @@ class Tables:
             self._cache[name] = scan_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables, but for those given."""
+        out = Tables(self.spark, self.root)
+        out._cache.update(tables)
+        return out
+
     def derived(self, name: str, build):
         """A table derived once per accessor (for example the typed command table)."""
         key = "derived:" + name

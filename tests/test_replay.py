@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger.plans import access as A
 from stockledger.plans import writes as W
@@ -164,3 +165,19 @@ def test_matches_see_what_earlier_commands_changed(spark):
     assert _stock_after(spark, [put(1, 9), {"op": "delete", "match": {"qty": 9}}]) == {}
     assert _stock_after(spark, [change(5, 6), put(2, 6), change(6, 7), change(7, 8), put(3, 7)]) == {
         (1, 1): 8, (2, 1): 8, (3, 1): 7}
+
+
+def test_ids_freed_by_a_delete_are_never_used_again(spark):
+    start = dt.datetime(2026, 1, 1)
+    item = lambda name: {"op": "insert", "values": {"store_id": 1, "name": name}}
+    # made-up commands; the match on a changed name splits the log between the delete and the last insert
+    commands = [item("a"), {"op": "delete", "match": {"name": "a"}}, {"op": "update", "match": {"id": 1}, "values": {"name": "b"}},
+                {"op": "update", "match": {"name": "b"}, "values": {"name": "c"}}, item("d")]
+    rows = [(n, start + dt.timedelta(minutes=n), "POST", True, None, json.dumps({"token": "t", "table": "items", **c}))
+            for n, c in enumerate(commands)]
+    requests = parse_requests(spark.createDataFrame(rows, schemas.TABLES["gateway_requests"])).checkpoint()
+    items = spark.createDataFrame([(1, 1, "x")], "id long, store_id long, name string")
+    items = items.select(*[F.col(f.name) if f.name in items.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schemas.TABLES["stock_items"]])
+    out = apply_table(items, requests, schemas.TABLES["stock_items"], WRITABLE_COLUMNS["items"])
+    assert {r.id: r.name for r in out.collect()} == {1: "c", 3: "d"}

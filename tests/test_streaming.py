@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from stockledger.plans import access as A
 from stockledger.plans import ledger as L
+from stockledger.plans import writes as W
 from stockledger.schemas import TABLES
-from stockledger.streaming import lockouts, positions, sessions
+from stockledger.sources.tables import Tables
+from stockledger.streaming import lockouts, positions, sessions, writes
 
 from tests.compare import rows_of_spark, sf_dir
 
@@ -74,3 +76,29 @@ def test_stream_lockouts_equals_batch(spark, tmp_path, folder):
                 "id", F.lit("ip").alias("key_kind"), F.col("ip").alias("key"), "created_at",
                 F.col("i").alias("fails"))))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_of_shuffled_writes_equals_the_ordered_replay(spark, tmp_path):
+    root, path, second = _stage(spark, tmp_path, "sf0.001", "gateway_requests")
+    out = str(tmp_path / "out")
+    writes.run_apply_writes(spark, root, out)
+    # later files bring requests from between the first ones, and some of these again
+    again = spark.read.parquet(path).limit(20)
+    second.unionByName(again).coalesce(1).write.mode("append").parquet(path)
+    writes.run_apply_writes(spark, root, out)
+    writes.run_apply_writes(spark, root, out)  # a restart without new files posts nothing
+    got = W.table_rows(writes.read_applied_tables(spark, root, out))
+    once = spark.read.schema(TABLES["gateway_requests"]).parquet(path).dropDuplicates(["seq"])
+    want = W.table_rows(W.replay_accepted(Tables(spark, root).replaced(gateway_requests=once)))
+    assert rows_of_spark(got) == rows_of_spark(want)
+    assert len(writes._steps(spark, out)) == 2
+
+
+def test_only_versions_before_the_first_change_are_built_upon():
+    step = lambda last, changed: {"last": last, "changed": changed}
+    steps = [step((9, 1), (7, 1)), step((6, 1), (4, 1)), step((3, 1), (1, 1))]
+    assert writes._version_before(steps, (9, 2)) is steps[0]
+    assert writes._version_before(steps, None) is steps[0]
+    assert writes._version_before(steps, (8, 1)) is steps[1]
+    assert writes._version_before(steps, (5, 1)) is steps[2]
+    assert writes._version_before(steps, (2, 1)) is None
