@@ -4,81 +4,101 @@ Whether an attempt is logged as a failure depends on earlier verdicts, so
 a plain window is only right for an existing log.  Both replays first
 bound the work with windows: an attempt whose key could not reach its
 limit even if every candidate failure were logged needs no replay.  The
-remaining attempts are folded in (ts, seq) order inside the smallest
-independent units:
+remaining attempts are folded in (ts, seq) order within units that do not
+influence each other:
 
 * gateway policy: users and addresses lock each other out, so units are
-  connected groups of lockable users and addresses, split where fifteen
-  minutes pass without a candidate failure;
-* database policy: per user only, split at gaps of fifteen minutes.
-
-Units are hashed into buckets and each bucket is folded with one
-``applyInPandas`` call; everything else stays in built-in expressions.
+  connected groups of lockable users and addresses;
+* database policy: single users.
+
+Time is cut into slices, and a unit's slices are folded apart, so that even an
+address that all users share is never one task.  A slice needs only the failures
+of the last fifteen minutes before it.  Slices start without them, then hand
+their own last ones on, and those that were handed something else than before
+run again until nothing changes.  The first slice of a unit is right from the
+start, so each round settles at least one more; mostly two rounds settle all.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from stockledger.operators.attempts import WINDOW_US, micros, trailing_counts
 from stockledger.operators.graph import connected_components
 from stockledger.session import checkpoint_dir
 from stockledger.policy import IP_FAILURE_LIMIT, USER_FAILURE_LIMIT
 
-# Number of pandas calls the independent replay units are spread over.
-FOLD_BUCKETS = 256
-
-
-def _bucket(*cols) -> F.Column:
-    """Spread independent units over a fixed number of pandas calls.
-
-    Units are small and many; one pandas call per unit would cost more in
-    call overhead than in work.  Hashing (unit, segment) into buckets keeps
-    every unit whole inside one call while a hot key's segments still land
-    in different buckets.
-    """
-    return F.pmod(F.xxhash64(*cols), F.lit(FOLD_BUCKETS))
-
-
-def _segments(df: DataFrame, unit: str, gap_us: int, strict: bool) -> DataFrame:
-    """Split each unit's rows (ordered by ts, seq) where the gap exceeds the window."""
-    w = Window.partitionBy(unit).orderBy("_us", "seq")
-    gap = F.col("_us") - F.lag("_us").over(w)
-    brk = (gap > gap_us) if strict else (gap >= gap_us)
-    return df.withColumn("_seg", F.sum(F.coalesce(brk.cast("int"), F.lit(0))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-
-
-def _fold_gateway(user_limit: int, ip_limit: int, window_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["component", "_seg", "_us", "seq"])
+# Length of a slice; no shorter than the window, so that only the slice before counts.
+SLICE_US = 6 * 3600 * 1_000_000
+
+_ATTEMPT = ["unit", "slice", "_us", "seq", "user_id", "ip", "_ok", "given"]
+
+
+def _fold(attempts: DataFrame, new_rule) -> DataFrame:
+    """Verdicts of every (unit, slice), each folded in order from the failures it is given."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unit, rule = None, None
+        for batch in batches:
+            verdicts = []
+            for u, s, us, user, ip, ok, given in zip(*(batch[c] for c in ("unit", "slice", "_us", "user_id", "ip", "_ok", "given"))):
+                if (u, s) != unit:
+                    unit, rule = (u, s), new_rule()
+                verdicts.append(rule(us, user, ip, ok, given))
+            batch["verdict"] = verdicts
+            yield batch.loc[~batch["given"].astype(bool), [*_ATTEMPT[:-2], "verdict"]]
+
+    ordered = attempts.select(_ATTEMPT).repartition("unit", "slice").sortWithinPartitions("unit", "slice", "_us", "seq")
+    return ordered.mapInPandas(fold, "unit string, slice long, _us long, seq long, user_id long, ip string, verdict string")
+
+
+def _replay(attempts: DataFrame, new_rule, failures: tuple[str, ...], window_us: int, slice_us: int) -> DataFrame:
+    """(seq, verdict) of attempts with (unit, _us, seq, user_id, ip, _ok), by rules that start from ``new_rule()``."""
+    slice_us = max(slice_us, window_us)
+    checkpoint_dir(attempts.sparkSession)
+    own = attempts.withColumns({"slice": F.floor(F.col("_us") / slice_us), "given": F.lit(False)}).select(_ATTEMPT).checkpoint()
+    key = ["unit", "slice"]
+    slices = own.select(key).distinct()
+    verdicts, before = _fold(own, new_rule).checkpoint(), None
+    while True:
+        recent = F.col("verdict").isin(*failures) & (F.col("_us") >= (F.col("slice") + 1) * slice_us - window_us)
+        handed = verdicts.where(recent).select("unit", (F.col("slice") + 1).alias("slice"), "_us", "seq", "user_id", "ip",
+                                               F.lit(False).alias("_ok"), F.lit(True).alias("given"))
+        marks = (handed.join(slices, key, "left_semi").groupBy(key)
+                 .agg(F.struct(F.count("*"), F.bit_xor(F.xxhash64("seq"))).alias("mark")).checkpoint())
+        changed = marks.select(key) if before is None else (
+            marks.join(before.withColumnRenamed("mark", "old"), key, "full").where(~F.col("mark").eqNullSafe(F.col("old"))).select(key))
+        if changed.isEmpty():
+            return verdicts.select("seq", "verdict")
+        again = own.join(changed, key, "left_semi").unionByName(handed.join(changed, key, "left_semi"))
+        verdicts = verdicts.join(changed, key, "left_anti").unionByName(_fold(again, new_rule)).checkpoint()
+        before = marks
+
+
+def _gateway_rule(user_limit: int, ip_limit: int, window_us: int):
+    def new_rule():
         logs: dict = {}
-        out = []
-        unit = None
-        for seq, us, u, ip, c, sg in zip(pdf["seq"], pdf["_us"], pdf["user_id"], pdf["ip"],
-                                         pdf["component"], pdf["_seg"]):
-            if (c, sg) != unit:
-                unit, logs = (c, sg), {}
-            du = logs.setdefault(("u", u), deque())
-            di = logs.setdefault(("i", ip), deque())
-            for d in (du, di):
-                while d and d[0] < us - window_us:
-                    d.popleft()
-            logged = len(du) < user_limit and len(di) < ip_limit
+
+        def decide(us, user, ip, ok, given):
+            own = [logs.setdefault(k, deque()) for k in (("u", user), ("i", ip))]
+            for log in own:
+                while log and log[0] < us - window_us:
+                    log.popleft()
+            logged = given or (len(own[0]) < user_limit and len(own[1]) < ip_limit)
             if logged:
-                du.append(us)
-                di.append(us)
-            out.append((seq, logged))
-        return pd.DataFrame(out, columns=["seq", "logged"])
-    return fold
+                for log in own:
+                    log.append(us)
+            return "logged" if logged else "refused"
+        return decide
+    return new_rule
 
 
 def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
                      user_limit: int = USER_FAILURE_LIMIT, ip_limit: int = IP_FAILURE_LIMIT,
-                     window_us: int = WINDOW_US) -> tuple[DataFrame, DataFrame]:
+                     window_us: int = WINDOW_US, slice_us: int = SLICE_US) -> tuple[DataFrame, DataFrame]:
     """Replay PIN requests under the gateway throttle.
 
     ``pin_requests`` has (seq, ts, user_id, pin, ip); ``matches`` is a
@@ -115,13 +135,10 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
     comps = connected_components(nodes, edges)
     uncertain = c.where(F.col("_lu") | F.col("_li")).withColumn(
         "node", F.when(F.col("_lu"), unode).otherwise(inode))
-    uncertain = uncertain.join(comps, "node").withColumn("_us", micros("ts"))
-    seg = _segments(uncertain, "component", window_us, strict=True)
-    folded = (seg.select("component", "_seg", "seq", "_us", "user_id", "ip")
-              .withColumn("_bucket", _bucket("component", "_seg"))
-              .groupBy("_bucket")
-              .applyInPandas(_fold_gateway(user_limit, ip_limit, window_us),
-                             "seq long, logged boolean"))
+    uncertain = uncertain.join(comps, "node").select(
+        F.col("component").alias("unit"), micros("ts").alias("_us"), "seq", "user_id", "ip", F.lit(False).alias("_ok"))
+    folded = _replay(uncertain, _gateway_rule(user_limit, ip_limit, window_us), ("logged",), window_us, slice_us).select(
+        "seq", (F.col("verdict") == "logged").alias("logged"))
     fail = (cand.select("seq").join(folded, "seq", "left")
             .select("seq", F.coalesce("logged", F.lit(True)).alias("_fail")))
     ev = valid.join(fail, "seq", "left").withColumn("_fail", F.coalesce("_fail", F.lit(False)))
@@ -139,30 +156,23 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
     return verdicts, log
 
 
-def _fold_rpc(limit: int, window_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["user_id", "_seg", "_us", "seq"])
+def _rpc_rule(limit: int, window_us: int):
+    def new_rule():
         fails: deque = deque()
-        out = []
-        unit = None
-        for seq, us, ok, u, sg in zip(pdf["seq"], pdf["_us"], pdf["_ok"], pdf["user_id"], pdf["_seg"]):
-            if (u, sg) != unit:
-                unit, fails = (u, sg), deque()
+
+        def decide(us, user, ip, ok, given):
             while fails and fails[0] <= us - window_us:
                 fails.popleft()
-            if len(fails) >= limit:
-                v = "locked"
-            else:
-                v = "ok" if ok else "wrong"
-            if v != "ok":
+            verdict = "locked" if len(fails) >= limit else "ok" if ok else "wrong"
+            if given or verdict != "ok":
                 fails.append(us)
-            out.append((seq, v))
-        return pd.DataFrame(out, columns=["seq", "verdict"])
-    return fold
+            return verdict
+        return decide
+    return new_rule
 
 
 def rpc_lockouts(requests: DataFrame, matches: F.Column, limit: int = USER_FAILURE_LIMIT,
-                 window_us: int = WINDOW_US) -> DataFrame:
+                 window_us: int = WINDOW_US, slice_us: int = SLICE_US) -> DataFrame:
     """Replay requests under the database-function policy (per user, locks logged).
 
     ``requests`` has (seq, ts, user_id) with non-null user ids; ``matches``
@@ -178,11 +188,9 @@ def rpc_lockouts(requests: DataFrame, matches: F.Column, limit: int = USER_FAILU
     lockable = (r.join(ub.where(F.col("n") >= limit), "seq", "left_semi")
                 .select("user_id").distinct())
     hot = r.join(lockable, "user_id", "left_semi")
-    seg = _segments(hot, "user_id", window_us, strict=False)
-    folded = (seg.select("user_id", "_seg", "seq", "_us", "_ok")
-              .withColumn("_bucket", _bucket("user_id", "_seg"))
-              .groupBy("_bucket")
-              .applyInPandas(_fold_rpc(limit, window_us), "seq long, verdict string"))
+    folded = _replay(hot.select(F.col("user_id").cast("string").alias("unit"), "_us", "seq", "user_id",
+                                F.lit(None).cast("string").alias("ip"), "_ok"),
+                     _rpc_rule(limit, window_us), ("wrong", "locked"), window_us, slice_us)
     j = r.join(folded, "seq", "left")
     return j.select("seq", "ts", "user_id",
                     F.coalesce(F.col("verdict"), F.when(F.col("_ok"), "ok").otherwise("wrong"))

@@ -1,8 +1,14 @@
 """Throttle replays against a plain sequential model of the same rules."""
 
+import datetime as dt
 import hashlib
+import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
+
+from stockledger.operators.lockouts import gateway_lockouts, rpc_lockouts
 
 from stockledger.plans import access as A
 
@@ -12,7 +18,6 @@ WINDOW = 15 * 60 * 1_000_000
 
 
 def _us(ts):
-    import datetime as dt
     return int((ts - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
 
 
@@ -85,3 +90,22 @@ def test_rpc_replay_matches_sequential_model(spark, folder):
     reqs, staff = _inputs(spark, root)
     got = {r.seq: r.verdict for r in A.replay_rpc_lockouts(spark, root).collect()}
     assert got == rpc_model(reqs, staff)
+
+
+def test_an_address_that_never_rests_is_replayed_slice_by_slice(spark):
+    # made-up attempts: one address and many users fail for hours without a quarter of an hour's pause
+    rng, at = random.Random(12), dt.datetime(2026, 3, 1)
+    rows = []
+    for seq in range(1500):
+        at += dt.timedelta(seconds=rng.choice([0, 5, 10, 30, 60]))
+        user = rng.choice([1, 1, 1, 1, *range(2, 30)])
+        rows.append((seq, at, user, rng.choice(["bad", "bad", "bad", "good"]), rng.choice(["unknown", "unknown", f"10.0.0.{user}"])))
+    requests = spark.createDataFrame(rows, "seq long, ts timestamp, user_id long, pin string, ip string")
+    reqs = [SimpleNamespace(seq=s, ts=t, user_id=u, pin=p, ip=i) for s, t, u, p, i in rows]
+    staff = {u: SimpleNamespace(pin="good", pin_hash=_digest(u, "good")) for u in range(1, 30)}
+    right = F.col("pin") == "good"
+    verdicts, _ = gateway_lockouts(requests, right, slice_us=WINDOW)
+    want = gateway_model(reqs, staff)
+    assert {r.seq: r.verdict for r in verdicts.collect()} == want and {"user_locked", "ip_locked"} <= set(want.values())
+    got = {r.seq: r.verdict for r in rpc_lockouts(requests, right, slice_us=WINDOW).collect()}
+    assert got == rpc_model(reqs, staff)
