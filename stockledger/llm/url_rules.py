@@ -83,8 +83,8 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, other_rules: DataFrame |
     addresses = pages.select("host", "path").where("host != ''").distinct()
     named, unnamed = (match_rules(addresses, rules.where(F.col("named") == own)) for own in (True, False))
     decided = stored(named.withColumn("named", F.lit(True)).unionByName(unnamed.withColumn("named", F.lit(False)))
-                     .groupBy("host", "path").agg(F.max(F.struct("named", "rule", "verdict")).alias("by")))
+                     .groupBy("host", "path").agg(F.max(F.struct("named", "rule", "verdict")).alias("__by")))
     return pages.join(decided, ["host", "path"], "left").select(
         *[c for c in pages.columns if c not in ("host", "path")], "host", "path",
-        F.when(F.col("by.named"), F.col("by.rule")).alias("rule"),
-        F.coalesce("by.verdict", F.lit("allow")).alias("verdict"))
+        F.when(F.col("__by.named"), F.col("__by.rule")).alias("rule"),
+        F.coalesce("__by.verdict", F.lit("allow")).alias("verdict"))
