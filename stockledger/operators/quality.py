@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stockledger.functions.hashing import sha256_hex
 from stockledger.functions.text import strip_dot_slash
+from stockledger.operators.identity import rank_spread
 from stockledger.policy import (BANNED_MARKERS, FORBIDDEN_FILES, FORBIDDEN_SUFFIX, JWT_PATTERN,
                                 SHELL_MANIFEST, TXN_TYPES)
 
@@ -125,8 +126,7 @@ def release_check(files: DataFrame) -> DataFrame:
 def release_digest_diff(files: DataFrame) -> DataFrame:
     """Added, removed and changed paths of each release against the one built before it.
 
-    Releases are few (one row each), so ordering them is a small window;
-    the file comparison is a full outer join on (release, path).  When two
+    Releases are ranked across partitions by build time; the file comparison is a full outer join on (release, path).  When two
     listing rows of a release normalise to one path, the larger digest
     stands for it.
     """
@@ -134,9 +134,9 @@ def release_digest_diff(files: DataFrame) -> DataFrame:
         "release_id", "path", F.when(F.col("content").isNotNull(), sha256_hex(F.col("content")))
         .alias("digest"), "built_at")
     rel = f.groupBy("release_id").agg(F.min("built_at").alias("built_at"))
-    w = Window.orderBy("built_at", "release_id")
-    pairs = (rel.select("release_id", F.lag("release_id").over(w).alias("previous_id"))
-             .where(F.col("previous_id").isNotNull()))
+    ranked = rank_spread(rel, [], ["built_at", "release_id"])
+    pairs = ranked.select("release_id", "rank").join(
+        ranked.select(F.col("release_id").alias("previous_id"), (F.col("rank") + 1).alias("rank")), "rank").drop("rank")
     cur = f.groupBy("release_id", "path").agg(F.max("digest").alias("digest"))
     now = cur.join(pairs, "release_id").withColumn("_is", F.lit(True))
     before = (cur.select(F.col("release_id").alias("previous_id"), "path",
