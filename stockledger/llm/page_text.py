@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -24,15 +25,25 @@ _MARKUP = re.compile(
 _SKIPPED = {"script", "style", "noscript", "template", "svg", "math", "title", "textarea", "select", "button",
             "iframe", "object", "audio", "video", "canvas"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
-           "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
-           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "i", "img", "ins", "kbd", "label", "mark", "nobr", "output", "picture", "q", "rp", "rt", "ruby", "s", "samp", "small",
+           "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_FURNITURE = {"nav", "footer", "aside", "form", "header", "dialog", "menu"}
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|adverts|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|share|sharing|sidebar|"
-    r"social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++))", re.I)
+# Elements that may lack an end tag: what else ends them, and where the search for them stops.
+_ITEM, _ENTRY, _CELL, _ROW = ({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"td", "th"}, {"tr", "table"}), ({"tr"}, {"table"})
+_UNCLOSED = {"li": _ITEM, "dt": _ENTRY, "dd": _ENTRY, "td": _CELL, "th": _CELL, "tr": _ROW}
+
+_FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
+_FURNITURE_NAMES = {
+    "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist",
+    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "masthead", "menu",
+    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "search",
+    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+_ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
+# Words that say where or how large an element is, not what it holds.
+_PLAIN_NAMES = {"area", "bar", "block", "body", "bottom", "box", "container", "inner", "left", "links", "list", "outer", "primary",
+                "right", "secondary", "section", "site", "slot", "text", "thread", "top", "unit", "wrap", "wrapper"}
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Labelled blocks to learn from.  Words and share of words in links of the
 # block, of the one before and of the one after; the container (a article,
@@ -80,6 +91,11 @@ LABELLED_BLOCKS = """
 6 0 50 0 80 0 - 1
 7 0 35 0 60 0 - 1
 4 0 45 0 70 0 - 1
+2 0 1 1 40 0 - 1
+3 0 1 1 17 0 - 1
+5 0 2 1 60 0 - 1
+8 0 1 1 25 0 - 1
+12 0 3 1 90 0 - 1
 1 1 1 1 1 1 - 0
 3 1 40 0 2 1 - 0
 5 .8 6 .9 4 1 - 0
@@ -102,76 +118,114 @@ def block_tree() -> Trees:
     return decision_tree(table, np.array([float(r[7]) for r in rows]), depth=6)
 
 
-def _container(name: str, attributes: str, above: str) -> str:
-    """a within an article, f within page furniture, - where neither shows."""
-    if name in ("article", "main"):
+def _named(attributes: dict[str, str]) -> set[str]:
+    """Which of furniture, article, header and comment the element's class, id or role name.
+
+    A name counts as a whole: ``comments-area`` names comments, but
+    ``comments-open`` and ``content-sidebar-wrap`` name no furniture.
+    """
+    found = set()
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split():
+        telling = {part.lower() for part in _NAME_PARTS.findall(name)} - _PLAIN_NAMES
+        if telling and telling <= _FURNITURE_NAMES:
+            found.add("furniture")
+            if telling & {"comment", "commentlist", "comments", "replies"}:
+                found.add("comment")
+        elif telling and telling <= _ARTICLE_NAMES:
+            found.add("article")
+        elif telling == {"header"}:
+            found.add("header")
+    return found
+
+
+def _container(name: str, attributes: dict[str, str], above: str) -> str:
+    """What an element's text belongs to.
+
+    a an article, f page furniture, o a form, - none of these.  Whatever lies
+    in furniture is furniture, articles too: they are comments or teasers.  A
+    form may hold the whole page, and then an article in it is one.
+    """
+    if name == "main":
         return "a"
-    if name == "header" and above == "a":  # an article's own heading
-        return above
-    if name in _FURNITURE:
+    if above == "f" or name in _FURNITURE:
         return "f"
-    if attributes and name not in ("body", "html") and any(
-            _FURNITURE_NAME.search("".join(m)) for m in _ATTRIBUTE.findall(attributes)):
+    named = _named(attributes) if attributes and name not in ("body", "html") else set()
+    if name == "article":
+        return "f" if "comment" in named else "a"
+    if name == "form":
+        return "o"
+    if "furniture" in named:
         return "f"
-    return above
+    if name == "header" or "header" in named:  # an article has a heading of its own
+        return "a" if above == "a" else "f"
+    return "a" if "article" in named and above == "-" else above
 
 
 def page_blocks(page: str) -> list[tuple[str, int, int, str]]:
     """(text, words, words in links, container) of each block that has text."""
-    blocks, words, linked = [], [], 0
+    blocks: list[tuple[str, int, int, str]] = []
     opened: list[tuple[str, str]] = []
-    links, at, text = 0, 0, []
+    depth: Counter[str] = Counter()  # how many elements of each name are open
+    text: list[str] = []
+    linked, in_link, at = 0, False, 0
 
-    def flush():
+    def end_block():
         nonlocal linked
-        if run := " ".join("".join(text).split()):
-            words.append(run)
+        if whole := " ".join("".join(text).split()):
+            n = whole.count(" ") + 1
+            blocks.append((whole, n, min(linked, n), opened[-1][1] if opened else "-"))
         text.clear()
-        if words:
-            whole = " ".join(words)
-            blocks.append((whole, whole.count(" ") + 1, min(linked, whole.count(" ") + 1), opened[-1][1] if opened else "-"))
-        words.clear()
         linked = 0
 
+    def close(name: str):
+        while depth[name]:
+            last = opened.pop()[0]
+            depth[last] -= 1
+            if last == name:
+                break
+
     def take(raw: str):
         nonlocal linked
         if raw:
-            raw = html.unescape(raw)
-            text.append(raw)
-            if links:
-                linked += len(raw.split())
+            text.append(html.unescape(raw))
+            if in_link:
+                linked += len(text[-1].split())
 
     while tag := _MARKUP.search(page, at):
         take(page[at:tag.start()])
         at = tag.end()
-        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3]
+        closing, name = tag[1], (tag[2] or "").lower()
         if not name:
             continue
-        if name in _SKIPPED and not closing and not attributes.endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*+>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name == "a":
-            links = 0 if closing else 1
+        if name in _SKIPPED:
+            if not closing and not tag[3].endswith("/"):
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*+>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            continue
+        attributes = {} if closing or not tag[3] else {
+            m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed([*_ATTRIBUTE.finditer(tag[3])])}
+        if name == "a":
+            in_link = "href" in attributes
         elif name == "br":
             text.append(" ")
-        if name in _INLINE and (name != "span" or not attributes):
+        if name in _INLINE or name in _VOID and name != "hr":
             continue
-        if name in _SKIPPED or name in _VOID:
-            if name == "hr":
-                flush()
+        end_block()
+        if closing:
+            close(name)
             continue
-        flush()
-        if not closing:
+        if opened and opened[-1][0] == "p":
+            close("p")
+        if name in _UNCLOSED:
+            ended, within = _UNCLOSED[name]
+            nearest = next((n for n, _ in reversed(opened) if n in ended or n in within), None) if any(depth[n] for n in ended) else None
+            if nearest in ended:
+                close(nearest)
+        if name != "hr":
             opened.append((name, _container(name, attributes, opened[-1][1] if opened else "-")))
-        elif name in (n for n, _ in opened):
-            while opened.pop()[0] != name:
-                pass
-        if name in ("p", "li", "td", "th", "dt", "dd") and not closing:
-            opened.pop()  # these need no closing tag; their container still holds
-            if _container(name, attributes, "-") == "f":
-                opened.append((name, "f"))
+            depth[name] += 1
     take(page[at:])
-    flush()
+    end_block()
     return blocks
 
 
@@ -182,7 +236,7 @@ def main_text(pages: pa.Array) -> pa.Array:
     rows = [np.zeros((0, 8))]
     for blocks in found:
         if blocks:
-            own = np.array([[n, linked / n, c == "a", c == "f"] for _, n, linked, c in blocks], float)
+            own = np.array([[n, linked / n, c == "a", c in "fo"] for _, n, linked, c in blocks], float)
             edge = np.zeros((1, 2))
             rows.append(np.hstack([own[:, :2], np.vstack([edge, own[:-1, :2]]), np.vstack([own[1:, :2], edge]), own[:, 2:]]))
     content = iter(block_tree().score(np.vstack(rows)) > 0)
