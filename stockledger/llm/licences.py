@@ -1,15 +1,18 @@
 """Finding licence notices in documents, paragraph by paragraph.
 
 A logistic regression over hashed single words and word pairs names the licence
-family of each line of text, or none.  It learns from altered copies of short
-notices against lines of the corpus itself.  A temperature fitted on held-back
-copies calibrates its probabilities, those of the unknown class too.  What it
-names counts only if the line also resembles a notice of that family.
+family of a stretch of text, or none.  Short lines are judged whole, longer ones
+in overlapping stretches of several lengths, so that a notice within a long paragraph
+stands out.  The model learns from altered copies of short notices against
+stretches of the corpus itself.  A temperature fitted on held-back copies
+calibrates its probabilities, those of the unknown class too.  What it names
+counts only if the stretch also resembles a notice of that family.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +55,11 @@ UNKNOWN = "unknown"
 BUCKETS = 1 << 12
 COPIES = 20  # altered copies of each notice
 CORPUS_LINES = 1_000  # lines of the corpus to learn the unknown class from, chosen by hash
+CORPUS_STRETCHES = 4_000  # of those lines, chosen by chance
+CORPUS_CHARACTERS = 2_000  # of each such line, from a place chosen by hash
 LEAST_CHANCE, LEAST_LIKENESS = 0.5, 0.5
+# Words in a stretch, and words from one to the next: from short notices to long ones.
+STRETCHES = ((5, 2), (12, 6), (40, 10))
 
 _LINES = np.arange(256, dtype=np.uint8)
 _LINES[0], _LINES[10] = 255, 0
@@ -62,6 +69,20 @@ def notices() -> list[tuple[str, str]]:
     return [tuple(line.split(": ", 1)) for line in NOTICES.strip().split("\n")]
 
 
+def stretches(begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of every stretch of lines that begin at the given words."""
+    starts, ends, least = [], [], 0
+    for size, step in STRETCHES:
+        own, n = begins[lengths > least], lengths[lengths > least]
+        number = -(-np.maximum(n - size, 0) // step) + 1
+        place = (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)) * step
+        n = np.repeat(n, number)
+        starts.append(np.repeat(own, number) + np.minimum(place, np.maximum(n - size, 0)))
+        ends.append(starts[-1] + np.minimum(n, size))
+        least = size
+    return np.concatenate(starts), np.concatenate(ends)
+
+
 def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """(word, bucket) of every single word and word pair."""
     pairs, first, number = windows(block.hashes, block.counts, 2)
@@ -101,7 +122,7 @@ def _word_sets() -> dict[str, list[frozenset]]:
 
 
 def likeness(words: frozenset, templates: list[frozenset]) -> float:
-    """The largest share of a template's words that the line has, or of the line's that are in it if lower."""
+    """The largest share of a template's words that the stretch has, or twice that of the stretch's in it if lower."""
     return max((min(len(words & t) / len(t), 2 * len(words & t) / len(words)) for t in templates), default=0.0) if words else 0.0
 
 
@@ -109,8 +130,12 @@ def fit(corpus_lines: list[str], rounds: int = 100, seed: int = 11) -> LicenceMo
     """Softmax regression on altered notices and on corpus lines that resemble none."""
     rng = np.random.default_rng(seed)
     templates = [t for own in _word_sets().values() for t in own]
-    plain = [line for block in blocks(pa.array(corpus_lines, pa.string()))
-             for line, own in zip(corpus_lines[block.first:], np.split(block.hashes, np.cumsum(block.counts)[:-1]))
+    split = [line.split() for line in corpus_lines]
+    parts = [" ".join(words[a:b]) for words in split if words
+             for a, b in zip(*(x.tolist() for x in stretches(np.zeros(1, np.int64), np.array([len(words)]))))]
+    parts = [parts[i] for i in rng.permutation(len(parts))[:CORPUS_STRETCHES]]
+    plain = [part for block in blocks(pa.array(parts, pa.string()))
+             for part, own in zip(parts[block.first:], np.split(block.hashes, np.cumsum(block.counts)[:-1]))
              if likeness(frozenset(own.tolist()), templates) < 0.3]
     fillers = [w for line in plain for w in line.split()] or ["text"]
     families = sorted({f for f, _ in notices()}) + [UNKNOWN]
@@ -119,7 +144,7 @@ def fit(corpus_lines: list[str], rounds: int = 100, seed: int = 11) -> LicenceMo
         words = notice.split()
         for copy in range(COPIES):
             kept = [w for w in words if copy == 0 or len(words) < 6 or rng.random() > 0.1]
-            extra = rng.choice(fillers, (2, int(rng.integers(0, 4)) if copy else 0)).tolist()
+            extra = rng.choice(fillers, (2, int(rng.integers(0, 5)) if copy else 0)).tolist()
             lines.append(" ".join(extra[0] + kept + extra[1]))
             labels.append(families.index(family))
     rows, labels = _table(lines), np.array(labels)
@@ -141,8 +166,10 @@ def fit(corpus_lines: list[str], rounds: int = 100, seed: int = 11) -> LicenceMo
 def train_licences(docs: DataFrame, text: str = "text") -> LicenceModel:
     """Fit the classifier, with one line from each of a bounded number of documents as the unknown class."""
     lines = F.split(F.col(text), "\n")
-    line = F.substring(F.get(lines, F.pmod(F.xxhash64(text), F.size(lines)).cast("int")), 1, 2000)
-    rows = docs.where(F.length(text) > 0).select(line.alias("line")).where(F.length("line") > 0)
+    line = F.get(lines, F.pmod(F.xxhash64(text), F.size(lines)).cast("int"))
+    place = F.pmod(F.xxhash64("line"), F.greatest(F.length("line") - CORPUS_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    rows = (docs.where(F.length(text) > 0).select(line.alias("line")).where(F.length("line") > 0)
+            .select(F.substring("line", place, F.lit(CORPUS_CHARACTERS)).alias("line")))
     # Tasks send the driver hashes only, not their share of long lines.
     order = F.xxhash64("line")
     last = rows.select(order.alias("h")).distinct().orderBy("h").limit(CORPUS_LINES).agg(F.max("h")).first()[0]
@@ -159,7 +186,8 @@ _ARROW_FOUND = pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string())
 def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", column: str = "licences") -> DataFrame:
     """Add the licence notices of each text: ``line`` from 0, ``family``, ``chance`` and ``likeness``.
 
-    Every line is judged.  Null and empty texts have no notices.
+    Every line is judged, and may hold several notices.  Null and empty texts have
+    none.  Repeated rows get the same notices each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -173,25 +201,33 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", colu
             if not len(block.hashes):
                 continue
             line_of = np.searchsorted(lines.starts, block.starts, "right") - 1
+            begins = np.flatnonzero(np.diff(line_of, prepend=-1))
+            starts, ends = stretches(begins, np.diff(np.append(begins, len(line_of))))
+            # Running sums over words and over pairs give the sum of any stretch; a pair stands at its first word.
             word, bucket = _features(block)
-            # the second word of a pair must be on the same line
-            last = np.minimum(word + (np.arange(len(word)) >= len(line_of)), len(line_of) - 1)
-            whole = line_of[word] == line_of[last]
-            word, bucket = word[whole], bucket[whole]
-            n = np.maximum(np.bincount(line_of[word], minlength=len(lines.starts)), 1)
-            logits = np.stack([np.bincount(line_of[word], known.weights[bucket, k], len(lines.starts))
-                               for k in range(len(known.families))], axis=1) / np.sqrt(n)[:, None] + known.bias
-            chance = np.exp(_log_softmax(logits / known.temperature))
+            n = len(line_of)
+            single, double = (np.zeros((n + 1, len(known.families))) for _ in range(2))
+            single[1:] = np.cumsum(known.weights[bucket[:n]], axis=0, dtype=float)
+            double[word[n:] + 1] = known.weights[bucket[n:]]
+            double = np.cumsum(double, axis=0)
+            total = single[ends] - single[starts] + double[ends - 1] - double[starts]
+            chance = np.exp(_log_softmax((total / np.sqrt(2 * (ends - starts) - 1)[:, None] + known.bias) / known.temperature))
             best = chance.argmax(axis=1)
-            newlines = np.append(0, np.cumsum(lines.data == 0))
+            hits = []
             for i in np.flatnonzero((best < len(known.families) - 1) & (chance.max(axis=1) >= LEAST_CHANCE)):
-                a, b = np.searchsorted(line_of, [i, i + 1])
-                family = known.families[best[i]]
+                a, b, family = int(starts[i]), int(ends[i]), known.families[best[i]]
                 alike = likeness(frozenset(block.hashes[a:b].tolist()), templates[family])
                 if alike >= LEAST_LIKENESS:
-                    t = int(np.searchsorted(lines.offsets, lines.starts[i], "right")) - 1
-                    at = newlines[lines.starts[i]] - newlines[lines.offsets[t]]
-                    own[t].append({"line": at, "family": family, "chance": chance[i, best[i]], "likeness": alike})
+                    hits.append((line_of[a], -alike, -chance[i, best[i]], a, b, family))
+            newlines = np.append(0, np.cumsum(lines.data == 0))
+            # Of stretches that overlap, the one most like a notice counts.
+            for line, same in groupby(sorted(hits), key=lambda hit: hit[0]):
+                t = int(np.searchsorted(lines.offsets, lines.starts[line], "right")) - 1
+                at, taken = newlines[lines.starts[line]] - newlines[lines.offsets[t]], []
+                for _, alike, likely, a, b, family in same:
+                    if all(b <= c or d <= a for c, d, _ in taken):
+                        taken.append((a, b, {"line": at, "family": family, "chance": -likely, "likeness": -alike}))
+                own[t] += [notice for _, _, notice in sorted(taken, key=lambda x: x[0])]
         return pa.array(found, _ARROW_FOUND)
 
     return docs.withColumn(column, scan(text))
