@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from stockledger.llm.sampling import chosen, learning_rows
+from stockledger.llm.sampling import learning_rows
 from stockledger.llm.words import FOLDED, blocks
 
-# Bounds of what the network learns from: documents, chosen by hash, and their commonest words.
-TRAINING_DOCS, TRAINING_WORDS = 4_000, 60_000
+# Bounds of what the network learns each language from: about so many documents, chosen by hash, and
+# their commonest words.  Every language has its own share, however rare it is.
+DOCS_PER_LANGUAGE, WORDS_PER_LANGUAGE = 1_000, 15_000
 HIDDEN = 12
 STEPS = 16  # longer words are read in pieces of this many bytes
 _RUN = 8192
@@ -123,7 +124,6 @@ def train_network(words: list[bytes], labels: np.ndarray, weights: np.ndarray, l
     data = np.frombuffer(b"".join(words), np.uint8)
     lengths = np.array([len(w) for w in words])
     starts = np.cumsum(lengths) - lengths
-    lengths = np.minimum(lengths, STEPS)
     chance = np.cumsum(weights / weights.sum())
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in network.parameters()]
     for step in range(1, rounds + 1):
@@ -166,19 +166,30 @@ def word_evidence(network: ByteNetwork, data: np.ndarray, starts: np.ndarray, le
     return total / lengths[:, None]
 
 
+def _cut(word: bytes) -> list[bytes]:
+    """A word's pieces, as they are read in scoring."""
+    return [word[i:i + STEPS] for i in range(0, len(word), STEPS)]
+
+
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> ByteNetwork:
-    """Learn from a bounded sample of the documents that ``learning_rows`` admits."""
-    known = docs.where(learning_rows(F.col(key)) & F.col(language).isNotNull() & F.col(text).isNotNull())
-    sample = chosen(docs.select(key, text), known.select(key, F.col(language).alias("label")), key, TRAINING_DOCS)
-    folded = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """Learn every language among the documents that ``learning_rows`` admits, from a bounded sample of each."""
+    known = (docs.where(learning_rows(F.col(key)) & F.col(language).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("label")))
+    sizes = known.groupBy("label").agg(F.approx_count_distinct("key").alias("size"))  # one row a language
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.join(F.broadcast(sizes), "label").where(place * F.col("size") < DOCS_PER_LANGUAGE).dropDuplicates(["key"])
+    folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    commonest = Window.partitionBy("label").orderBy(F.desc("times"), F.xxhash64("word"), "word")
     rows = (sample.select("label", F.explode(F.regexp_extract_all(folded, F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]{1,64}"), 0)).alias("word"))
             .groupBy("label", "word").agg(F.count("*").alias("times"))
-            .orderBy(F.desc("times"), "label", "word").limit(TRAINING_WORDS).collect())
+            .withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") <= WORDS_PER_LANGUAGE)
+            .orderBy("label", "rank").collect())
     languages = sorted({r["label"] for r in rows})
-    labels = np.array([languages.index(r["label"]) for r in rows], np.int64)
-    times = np.array([r["times"] for r in rows], float)
+    pieces = [(piece, languages.index(r["label"]), r["times"]) for r in rows for piece in _cut(r["word"].encode())]
+    labels = np.array([label for _, label, _ in pieces], np.int64)
+    times = np.array([n for _, _, n in pieces], float)
     share = np.bincount(labels, times, len(languages))
-    return train_network([r["word"].encode() for r in rows], labels, times / share[labels] if len(rows) else times, languages)
+    return train_network([piece for piece, _, _ in pieces], labels, times / share[labels] if pieces else times, languages)
 
 
 def identify_language(docs: DataFrame, network: ByteNetwork, text: str = "text", column: str = "language") -> DataFrame:

@@ -1,12 +1,14 @@
 """Trained operators: held-out accuracy on the sample corpus, and small made-up rows."""
 
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockledger.llm import language, licences, quality, queries, toxicity, trees
+from stockledger.llm.sampling import learning_rows
 from stockledger.llm.tables import corpus_table
 
 
@@ -55,6 +57,19 @@ def test_languages_of_held_out_documents(spark, root):
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_a_rare_language_of_words_that_never_repeat_is_learnt(spark, root):
+    rng = random.Random(4)
+    syllables = ["ka", "ri", "mo", "tu", "ne", "hi", "so", "wa", "yu", "ke", "shi", "tsu"]  # of a made-up language
+    rare = [(10**9 + i, " ".join("".join(rng.choices(syllables, k=rng.randint(3, 12))) for _ in range(30)), "xx") for i in range(60)]
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang").unionByName(
+        spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    network = language.train_language(docs)
+    short = docs.where(~learning_rows(F.col("doc_id"))).withColumn("text", F.concat_ws(" ", F.slice(F.split("text", " "), 1, 5)))
+    right = {r.lang: r.share for r in language.identify_language(short, network).groupBy("lang").agg(
+        F.avg((F.col("lang") == F.col("language.code")).cast("double")).alias("share")).collect()}
+    assert right["xx"] > 0.9 and min(right.values()) > 0.85, right
+
+
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, c) for i, (t, c) in enumerate(
         [("the cat sat on the mat", "en"), ("der hund und die katze", "de")] * 30 + [(None, "en"), ("", "de"), ("12 34 !", None), ("z" * 5000, None)])],
@@ -98,3 +113,23 @@ def test_licence_lines(spark, root):
     model = licences.train_licences(corpus_table(spark, root, "documents"))
     found = {r.doc_id: [(x.line, x.family) for x in r.licences] for r in licences.find_licences(docs, model).collect()}
     assert found == {0: [], 1: [], 2: [(2, "mit")], 3: [(0, "cc-by-nc")], 4: []}
+
+
+def test_licence_notices_within_long_paragraphs(spark, root):
+    plain = ("The old bridge across the river was closed for repairs in spring and opened again a year later, "
+             "when the water had gone down and the town had paid for new stone. ")
+    long_notice = next(n for f, n in licences.notices() if f == "lgpl" and len(n.split()) > 20)
+    texts = [plain * 3, plain + "Released under the MIT License. " + plain, plain + "All rights reserved.",
+             f"x\n\n{plain}{long_notice} {plain}Licensed under CC BY 4.0. {plain}", "\n" + (plain * 40 + "Licensed under CC BY 4.0. ") * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licences.train_licences(corpus_table(spark, root, "documents"))
+    found = {r.doc_id: [(x.line, x.family) for x in r.licences] for r in licences.find_licences(docs, model).collect()}
+    assert found == {0: [], 1: [(0, "mit")], 2: [(0, "reserved")], 3: [(2, "lgpl"), (2, "cc-by")], 4: [(1, "cc-by")] * 3}
+    assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
+def test_stretches_cover_every_word():
+    starts, ends = licences.stretches(np.array([0, 3, 10]), np.array([3, 7, 95]))
+    for size, _ in licences.STRETCHES:
+        assert {i for a, b in zip(starts, ends) if b - a <= size for i in range(a, b)} == set(range(105))
+    assert max(ends - starts) == 40 and (0, 3) in zip(starts, ends) and (3, 10) in zip(starts, ends) and (65, 105) in zip(starts, ends)
