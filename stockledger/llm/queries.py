@@ -10,7 +10,7 @@ from stockledger.llm.sampling import learning_rows
 from stockledger.llm.tables import corpus_table, stored
 
 # Hosts, with their subdomains, and path prefixes that are decided by hand.
-SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"),
+SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
               ("com/fr/", "allow"), ("com/de/", "block")]
 
 
