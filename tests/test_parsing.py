@@ -6,6 +6,8 @@ from pyspark.sql import functions as F, types as T
 from stockledger.functions import payload
 from stockledger.operators.catalogue import check_sheet_rows
 from stockledger.operators.mutations import cast_json
+from stockledger.operators.requests import token_requests
+from stockledger.schemas import TABLES
 
 
 @pytest.mark.parametrize("text, value", [
@@ -34,3 +36,10 @@ def test_plain_decimals_with_more_places_are_good_sheet_numbers(spark):
         " qty string, min_stock string, rate string, loaded_at timestamp")
     found = check_sheet_rows(rows, spark.createDataFrame([(1, 3)], "id long, store_id long")).orderBy("row_no").collect()
     assert [r.reason for r in found] == [None, "bad_qty", None, "bad_qty"] and str(found[0].qty) == "1.235"
+
+
+def test_token_requests_decode_each_body_once(spark, capsys):
+    raw = spark.createDataFrame([(1, None, "POST", True, None, '{"token": "made-up", "op": "x"}')], TABLES["gateway_requests"])
+    token_requests(raw).explain()
+    # one decoding reads the body three times: in a list, in an object and alone
+    assert 0 < capsys.readouterr().out.count("parseJson(") <= 3
