@@ -1,73 +1,61 @@
 """Lockout alerts over the PIN attempt log read as a stream.
 
-State is kept per key and window-long slice of time.  A failure also goes to
-the next slice, whose failures may count it, so each slice counts on its own
-and a busy key spreads over many.  Each micro-batch merges new failures into
-their slices, recounts those, and emits the alerts whose count reached the
-limit or grew.  A failure counts however late it arrives: no watermark drops
-it, and no slice is forgotten.  Counts only grow, so the latest value per
-(attempt, key kind) is the final one.
+Each micro-batch adds its failures to a stored log and counts anew those whose
+trailing window holds a new one, late failures included.  Only the part of the
+log that lies within a window's length of the batch is read.  Failures are
+counted per key and window-long slice of time.  A failure also goes to the next
+slice, whose failures may count it, so a busy key spreads over many slices.
+Counts only grow, so the highest value per (attempt, key kind) is the final one.
+A batch repeated after a restart finds its folders complete and adds nothing.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stockledger.operators.attempts import WINDOW_US
 from stockledger.policy import IP_FAILURE_LIMIT, USER_FAILURE_LIMIT
-from stockledger.streaming.common import batch_sink, read_batches, run_to_completion, stream_table
-
-OUTPUT = "id long, key_kind string, key string, created_us long, fails long"
-STATE = "ids array<long>, us array<long>, sent array<long>"
-KEYS = ["key_kind", "key", "slice"]
+from stockledger.sources.sinks import is_complete, publish
+from stockledger.streaming.common import read_batches, run_to_completion, stream_table
 
 
-def _alerts(user_limit: int, ip_limit: int, window_us: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        kind, k, part = key
-        ids, us, sent = (list(x) for x in state.get) if state.exists else ([], [], [])
-        for pdf in pdfs:
-            ids += pdf["id"].tolist()
-            us += pdf["created_us"].tolist()
-            sent += [0] * len(pdf)
-        order = np.lexsort((np.array(ids, dtype=np.int64), np.array(us, dtype=np.int64)))
-        ids_a = np.array(ids, dtype=np.int64)[order]
-        us_a = np.array(us, dtype=np.int64)[order]
-        sent_a = np.array(sent, dtype=np.int64)[order]
-        # failures in [t - window, t] up to and including this one, in (time, id) order
-        first = np.searchsorted(us_a, us_a - window_us, side="left")
-        count = np.arange(len(us_a)) + 1 - first
-        limit = user_limit if kind == "user" else ip_limit
-        own = us_a // window_us == part
-        emit = own & (count >= limit) & (count > sent_a)
-        sent_a = np.where(emit, count, sent_a)
-        state.update((ids_a.tolist(), us_a.tolist(), sent_a.tolist()))
-        if emit.any():
-            yield pd.DataFrame({"id": ids_a[emit], "key_kind": kind, "key": k,
-                                "created_us": us_a[emit], "fails": count[emit]})
-    return fn
+def _alerts(failures: DataFrame, user_limit: int, ip_limit: int, window_us: int) -> DataFrame:
+    """The failures at or over their key's limit whose window holds a ``new`` failure."""
+    part = F.floor(F.col("created_us") / F.lit(window_us)).cast("long")
+    kinds = F.array(F.struct(F.lit("user").alias("key_kind"), F.col("user_id").cast("string").alias("key")),
+                    F.struct(F.lit("ip").alias("key_kind"), F.col("ip").alias("key")))
+    sliced = (failures.select("id", "created_us", "new", part.alias("own"), F.inline(kinds)).where("key is not null")
+              .select("*", F.explode(F.array("own", F.col("own") + 1)).alias("slice")))
+    keyed = Window.partitionBy("key_kind", "key", "slice")
+    upto = keyed.orderBy("created_us", "id").rowsBetween(Window.unboundedPreceding, 0)
+    gone = keyed.orderBy("created_us").rangeBetween(Window.unboundedPreceding, -window_us - 1)
+    within = lambda n: F.sum(n).over(upto) - F.coalesce(F.sum(n).over(gone), F.lit(0))
+    counted = sliced.select("id", "key_kind", "key", "created_us", (F.col("own") == F.col("slice")).alias("counts"),
+                            within(F.lit(1)).alias("fails"), within(F.col("new").cast("int")).alias("fresh"))
+    limit = F.when(F.col("key_kind") == "user", user_limit).otherwise(ip_limit)
+    return counted.where(F.col("counts") & (F.col("fresh") > 0) & (F.col("fails") >= limit)).select(
+        "id", "key_kind", "key", "created_us", "fails")
 
 
 def run_lockout_alerts(spark: SparkSession, root: str, out: str,
                        user_limit: int = USER_FAILURE_LIMIT, ip_limit: int = IP_FAILURE_LIMIT,
                        window_us: int = WINDOW_US, max_files_per_trigger: int | None = None) -> None:
     a = stream_table(spark, root, "pin_attempts", max_files_per_trigger)
-    f = a.where((F.col("success") == F.lit(False)) & F.col("created_at").isNotNull())
-    us = F.unix_micros("created_at")
-    kinds = F.array(F.struct(F.lit("user").alias("key_kind"), F.col("user_id").cast("string").alias("key")),
-                    F.struct(F.lit("ip").alias("key_kind"), F.col("ip").alias("key")))
-    keyed = (f.select("id", us.alias("created_us"), F.explode(kinds).alias("k"))
-             .select("id", "created_us", "k.key_kind", "k.key").where(F.col("key").isNotNull()))
-    first = F.floor(F.col("created_us") / F.lit(window_us)).cast("long")
-    sliced = keyed.select("*", F.explode(F.array(first, first + 1)).alias("slice"))
-    alerts = sliced.groupBy(*KEYS).applyInPandasWithState(
-        _alerts(user_limit, ip_limit, window_us), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    run_to_completion(alerts, batch_sink(f"{out}/alerts"), f"{out}/_checkpoint", "update")
+    failed = a.where((F.col("success") == F.lit(False)) & F.col("created_at").isNotNull()).select(
+        "id", "user_id", "ip", F.unix_micros("created_at").alias("created_us"))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        if is_complete(spark, f"{out}/alerts/batch={batch_id}"):
+            return
+        publish(batch, f"{out}/failures/batch={batch_id}")
+        log = read_batches(spark, f"{out}/failures").where(F.col("batch") <= batch_id)
+        new = F.col("batch") == batch_id
+        # Of the failures from first to last + window, which may count new ones, windows reach back to first - window.
+        first, last = log.where(new).agg(F.min("created_us"), F.max("created_us")).first()
+        near = log.where(F.col("created_us").between(F.lit(first) - window_us, F.lit(last) + window_us))
+        publish(_alerts(near.withColumn("new", new), user_limit, ip_limit, window_us), f"{out}/alerts/batch={batch_id}")
+
+    run_to_completion(failed, alert, f"{out}/_checkpoint")
 
 
 def read_lockout_alerts(spark: SparkSession, out: str) -> DataFrame:
