@@ -11,10 +11,9 @@ everything that links connect.
    a group of n near copies is linked after about n comparisons, not n squared.
    Where members of a band value are still in different components, each
    further round compares them with four times as many centres, or all of them
-   with each other where that takes few comparisons.  A band value is done when
-   nothing in it is left apart, or when a round of 16 or more centres joined none
-   of it.  ``exhaustive`` goes on until any two texts that share a band value are in
-   one component or have been compared, which can take the square of a group's size.
+   with each other where that takes few comparisons.  This goes on until any two
+   texts that share a band value are in one component or have been compared.  Where
+   most texts of a group are below the limit it takes the square of the group's size.
 4. Links are exact comparisons of the whole texts.  Connected components give
    the classes.
 
@@ -37,8 +36,6 @@ SIMILARITY = 0.8
 COORDINATES, BANDS = 192, 32
 # Members of a band value are all compared with each other once the pairs left are no more than this many for each.
 PAIRS_AT_ONCE = 4
-# A round that joins none of a band value ends it only if it compared this many centres or more.
-ENOUGH_CENTRES = 16
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -87,7 +84,7 @@ def _centres(members: DataFrame, most: int) -> DataFrame:
 
 
 def near_duplicate_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY,
-                         banded: DataFrame | None = None, exhaustive: bool = False) -> DataFrame:
+                         banded: DataFrame | None = None) -> DataFrame:
     """(src, dst) pairs of text keys that are near duplicates of each other.
 
     The pairs connect every class but are not all of its pairs.
@@ -113,20 +110,19 @@ def near_duplicate_links(docs: DataFrame, text: str = "text", similarity: float
     centres = _centres(ranked, 1)
     tried = stored(ranked.join(centres, "band").where("key != centre").select("key", "centre").distinct())
     links = linked(tried)
-    apart, most = ranked.withColumn("component", F.col("key")), 1
+    apart, most = ranked, 1
     while True:
         merged = connected_components(links.select(F.col("src").alias("node")), links).withColumnRenamed("node", "key")
         # A centre has been compared with all members of its band value.
         used = centres.select("band", F.col("centre").alias("key"), F.lit(True).alias("used")).distinct()
-        rest = stored(apart.select("band", "key", "popularity", F.col("component").alias("part"))
+        rest = stored(apart.select("band", "key", "popularity")
                       .join(used, ["band", "key"], "left").join(merged, "key", "left")
                       .withColumns({"component": F.coalesce("component", "key"), "used": F.coalesce("used", F.lit(False))}))
         n, members = F.col("n"), F.sum("n")
-        split = rest.groupBy("band", "component").agg(F.count_if(~F.col("used")).alias("n"), F.count_distinct("part").alias("parts")).groupBy("band").agg(
+        split = rest.groupBy("band", "component").agg(F.count_if(~F.col("used")).alias("n")).groupBy("band").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"), F.count_if(n > 0).alias("components"),
-            (F.sum("parts") > F.count("*")).alias("joined"), (members * members - F.sum(n * n) <= 2 * PAIRS_AT_ONCE * members).alias("few"))
-        still = "components > 1" if exhaustive or most < ENOUGH_CENTRES else "components > 1 and (few or joined)"
-        split = stored(split.where(still).select("band", "largest", "few"))
+            (members * members - F.sum(n * n) <= 2 * PAIRS_AT_ONCE * members).alias("few"))
+        split = stored(split.where("components > 1").select("band", "largest", "few"))
         left = split.agg(F.count("*").alias("all"), F.count_if("few").alias("few")).first()
         if not left["all"]:
             return links

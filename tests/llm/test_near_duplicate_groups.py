@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from stockledger.llm.near_duplicates import near_duplicate_classes
+from stockledger.llm.near_duplicates import near_duplicate_classes, near_duplicate_links
 
 
 def copies(n, words, edits, seed):
@@ -47,3 +47,12 @@ def test_links_within_a_large_group_are_found(spark, name, n, words, edits, leas
     share = float((found[links[:, 0]] == found[links[:, 1]]).mean())
     print(f"{name}: {len(links)} links, {share:.4f} within classes, {len(set(found))} classes")
     assert share >= least
+
+
+def test_rare_links_in_a_group_of_different_texts_are_found(spark):
+    rng = random.Random(3)
+    texts = [[f"w{rng.getrandbits(40)}" for _ in range(60)] for _ in range(60)]
+    texts += [[*t[:-1], "changed"] for t in texts[:6]]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
+    one_band = docs.selectExpr("unhex(md5(text)) as key", "array(1L) as bands")
+    assert near_duplicate_links(docs, banded=one_band).distinct().count() == 6
