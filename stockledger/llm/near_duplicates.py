@@ -9,11 +9,11 @@ everything that links connect.
 3. Each remaining band value has a centre: the text that shares most band
    values with others.  All its members are compared with the centre, so most of
    a group of n near copies is linked after about n comparisons, not n squared.
-   Where members of a band value are still in different components, each
-   further round compares them with four times as many centres, or all of them
-   with each other where that takes few comparisons.  This goes on until any two
-   texts that share a band value are in one component or have been compared.  Where
-   most texts of a group are below the limit it takes the square of the group's size.
+   Where members of a band value are still in different components, each text
+   outside the largest one is compared with all members of other components: as
+   single pairs where these are few, else in blocks of texts.  A pair of blocks
+   is one table of common shingles, so that no row is made for a pair of texts,
+   and returns no more links than connect what it found.
 4. Links are exact comparisons of the whole texts.  Connected components give
    the classes.
 
@@ -34,8 +34,12 @@ from stockledger.operators.graph import connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 COORDINATES, BANDS = 192, 32
-# Members of a band value are all compared with each other once the pairs left are no more than this many for each.
+# The pairs left in a band value are compared one by one if they are no more than this many for each member.
 PAIRS_AT_ONCE = 4
+# Otherwise they are compared in blocks of about this many texts and characters at most.
+BLOCK_TEXTS, BLOCK_CHARS = 512, 4 << 20
+# Shingles that are looked up at once when two blocks are compared.
+COLUMNS = 4096
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -77,10 +81,90 @@ def _text_key(text):
     return F.unhex(F.md5(text))
 
 
-def _centres(members: DataFrame, most: int) -> DataFrame:
-    """(band, centre): up to ``most`` texts of each band value, those that share most band values with others."""
-    return members.groupBy("band", F.pmod(F.xxhash64("key"), F.lit(most))).agg(
-        F.max(F.struct("popularity", "key")).alias("top")).select("band", F.col("top.key").alias("centre"))
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``left`` has in common with each of ``right``."""
+    def by_element(sets):
+        elements = np.concatenate(sets)
+        order = np.argsort(elements)
+        return elements[order], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
+
+    def marks(elements, owner, columns, rows):
+        span = slice(np.searchsorted(elements, columns[0]), np.searchsorted(elements, columns[-1], "right"))
+        at = np.searchsorted(columns, elements[span])
+        hit = columns[at] == elements[span]
+        table = np.zeros((rows, len(columns)), np.float32)
+        table[owner[span][hit], at[hit]] = 1
+        return table
+
+    a, b = by_element(left), by_element(right)
+    common = np.intersect1d(a[0], b[0])
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), COLUMNS):
+        columns = common[start:start + COLUMNS]
+        both += marks(*a, columns, len(left)) @ marks(*b, columns, len(right)).T
+    return both
+
+
+def _joining(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Of the pairs marked in ``near``, as few as join all components that they connect.
+
+    ``left`` and ``right`` hold the component of each row and column.
+    """
+    joined = np.unique(np.concatenate([left, right]), return_inverse=True)[1]
+    own, other = joined[:len(left)], joined[len(left):]
+    pairs = []
+    for i in np.flatnonzero(near.any(axis=1)):
+        columns = np.flatnonzero(near[i])
+        found, first = np.unique(other[columns], return_index=True)
+        new = found != own[i]
+        if new.any():
+            pairs += [(i, j) for j in columns[first[new]]]
+            joined[np.isin(joined, found[new])] = own[i]
+    return pairs
+
+
+def _block_links(members: DataFrame, content: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) links that join the components of each band value.
+
+    ``members`` has (band, key, component, largest).  Texts outside the largest
+    component are compared with all others, a block of each at a time.
+    """
+    sized = stored(members.join(content.select("key", F.length("content").alias("chars")), "key")
+                   .withColumn("apart", F.col("component") != F.col("largest")))
+
+    def blocks_of(counted):
+        number = F.greatest(F.count_if(counted) / BLOCK_TEXTS, F.sum(F.when(counted, F.col("chars"))) / BLOCK_CHARS)
+        return F.ceil(number).cast("int")
+
+    numbers = sized.groupBy("band").agg(blocks_of(F.col("apart")).alias("rows"), blocks_of(F.lit(True)).alias("columns"))
+    placed = sized.join(numbers, "band")
+
+    def block(number):
+        return F.pmod(F.xxhash64("key"), F.col(number)).cast("int")
+
+    def every(number):
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    rows = placed.where("apart").select("band", "key", "component", F.lit(True).alias("row"),
+                                        block("rows").alias("i"), every("columns").alias("j"))
+    columns = placed.select("band", "key", "component", F.lit(False).alias("row"),
+                            every("rows").alias("i"), block("columns").alias("j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        row = group["row"].to_numpy()
+        keys, components = (np.array(group[c].to_pylist(), object) for c in ("key", "component"))
+        sets = _shingle_sets(group["content"].combine_chunks())
+        left, right = np.flatnonzero(row), np.flatnonzero(~row)
+        pairs = []
+        if len(left) and len(right):
+            both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+            sizes = np.array([len(x) for x in sets])
+            near = both / np.maximum(1, sizes[left][:, None] + sizes[right] - both) >= similarity
+            pairs = [sorted((keys[left[i]], keys[right[j]])) for i, j in _joining(near, components[left], components[right])]
+        return pa.table({"src": pa.array([p[0] for p in pairs], pa.binary()), "dst": pa.array([p[1] for p in pairs], pa.binary())})
+
+    return stored(rows.unionByName(columns).join(content, "key").groupBy("band", "i", "j")
+                  .applyInArrow(compare, "src binary, dst binary").distinct())
 
 
 def near_duplicate_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY,
@@ -107,40 +191,27 @@ def near_duplicate_links(docs: DataFrame, text: str = "text", similarity: float
                       .where(text_similarity("content", "central") >= similarity)
                       .select(F.col("key").alias("src"), F.col("centre").alias("dst")))
 
-    centres = _centres(ranked, 1)
-    tried = stored(ranked.join(centres, "band").where("key != centre").select("key", "centre").distinct())
+    centres = ranked.groupBy("band").agg(F.max(F.struct("popularity", "key"))["key"].alias("centre"))
+    led = stored(ranked.join(centres, "band").select("band", "key", "centre"))
+    tried = stored(led.where("key != centre").select("key", "centre").distinct())
     links = linked(tried)
-    apart, most = ranked, 1
-    while True:
-        merged = connected_components(links.select(F.col("src").alias("node")), links).withColumnRenamed("node", "key")
-        # A centre has been compared with all members of its band value.
-        used = centres.select("band", F.col("centre").alias("key"), F.lit(True).alias("used")).distinct()
-        rest = stored(apart.select("band", "key", "popularity")
-                      .join(used, ["band", "key"], "left").join(merged, "key", "left")
-                      .withColumns({"component": F.coalesce("component", "key"), "used": F.coalesce("used", F.lit(False))}))
-        n, members = F.col("n"), F.sum("n")
-        split = rest.groupBy("band", "component").agg(F.count_if(~F.col("used")).alias("n")).groupBy("band").agg(
-            F.max(F.struct("n", "component"))["component"].alias("largest"), F.count_if(n > 0).alias("components"),
-            (members * members - F.sum(n * n) <= 2 * PAIRS_AT_ONCE * members).alias("few"))
-        split = stored(split.where("components > 1").select("band", "largest", "few"))
-        left = split.agg(F.count("*").alias("all"), F.count_if("few").alias("few")).first()
-        if not left["all"]:
-            return links
-        most *= 4
-        apart = stored(rest.where("not used").join(split, "band"))
-        own = merged.withColumnRenamed("key", "centre").withColumnRenamed("component", "own")
-        some = _centres(apart.where("not few"), most).join(own, "centre", "left").select(
-            "band", "centre", F.coalesce("own", "centre").alias("own"))
-        every = apart.where("few and component != largest").select("band", F.col("key").alias("centre"), F.col("component").alias("own"))
-        centres = stored(some.unionByName(every))
-        pairs = apart.join(centres, "band").where("component != own").select(
-            F.least("key", "centre").alias("key"), F.greatest("key", "centre").alias("centre")).distinct()
-        known = tried.select(F.least("key", "centre").alias("key"), F.greatest("key", "centre").alias("centre"))
-        pairs = stored(pairs.join(known, ["key", "centre"], "left_anti"))
-        links = links.unionByName(linked(pairs))
-        if left["few"] == left["all"]:
-            return links
-        tried, apart = tried.unionByName(pairs), apart.where("not few")
+    merged = connected_components(links.select(F.col("src").alias("node")), links).withColumnRenamed("node", "key")
+    # The centre has been compared with all members of its band value.
+    rest = stored(led.join(merged, "key", "left").select(
+        "band", "key", F.coalesce("component", "key").alias("component"), (F.col("key") == F.col("centre")).alias("used")))
+    n, members = F.col("n"), F.sum("n")
+    split = rest.groupBy("band", "component").agg(F.count_if(~F.col("used")).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count_if(n > 0).alias("components"),
+        (members * members - F.sum(n * n) <= 2 * PAIRS_AT_ONCE * members).alias("few")).where("components > 1")
+    apart = stored(rest.where("not used").join(split, "band").select("band", "key", "component", "largest", "few"))
+
+    few = apart.where("few")
+    others = few.where("component != largest").select("band", F.col("key").alias("centre"), F.col("component").alias("own"))
+    pairs = few.join(others, "band").where("component != own").select(
+        F.least("key", "centre").alias("key"), F.greatest("key", "centre").alias("centre")).distinct()
+    known = tried.select(F.least("key", "centre").alias("key"), F.greatest("key", "centre").alias("centre"))
+    pairs = stored(pairs.join(known, ["key", "centre"], "left_anti"))
+    return links.unionByName(linked(pairs)).unionByName(_block_links(apart.where("not few"), content, similarity))
 
 
 def _classed(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:

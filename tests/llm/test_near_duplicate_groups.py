@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from stockledger.llm import near_duplicates
 from stockledger.llm.near_duplicates import near_duplicate_classes, near_duplicate_links
 
 
@@ -56,3 +57,22 @@ def test_rare_links_in_a_group_of_different_texts_are_found(spark):
     docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
     one_band = docs.selectExpr("unhex(md5(text)) as key", "array(1L) as bands")
     assert near_duplicate_links(docs, banded=one_band).distinct().count() == 6
+
+
+def test_a_large_group_makes_no_row_for_each_pair(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [[f"w{rng.getrandbits(40)}" for _ in range(60)] for _ in range(200)]
+    texts += [[*t[:-1], "changed"] for t in texts[:6]]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
+    one_band = docs.selectExpr("unhex(md5(text)) as key", "array(1L) as bands")
+    rows, write = [], near_duplicates.stored
+
+    def counted(table):
+        out = write(table)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 64, raising=False)
+    assert near_duplicate_links(docs, banded=one_band).distinct().count() == 6
+    assert max(rows) <= 2 * len(texts)
