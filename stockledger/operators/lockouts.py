@@ -108,7 +108,9 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
     """
     spark = pin_requests.sparkSession
     req = pin_requests.withColumn("_valid", F.col("user_id").isNotNull() & F.col("pin").isNotNull())
-    req = req.withColumn("_ok", F.col("_valid") & F.coalesce(matches, F.lit(False)))
+    # every step below reads the requests again: check credentials once
+    checkpoint_dir(spark)
+    req = req.withColumn("_ok", F.col("_valid") & F.coalesce(matches, F.lit(False))).drop("pin").checkpoint(eager=True)
     valid = req.where("_valid").select("seq", "ts", "user_id", "ip", "_ok")
     cand = valid.where(~F.col("_ok"))
     # upper bound: every candidate failure logged
@@ -123,7 +125,6 @@ def gateway_lockouts(pin_requests: DataFrame, matches: F.Column,
          .withColumn("_lu", F.coalesce("_lu", F.lit(False)))
          .withColumn("_li", F.coalesce("_li", F.lit(False))))
     # candidates feed the graph, the fold and the final join: compute them once
-    checkpoint_dir(spark)
     c = c.checkpoint(eager=True)
     lock_u = c.where("_lu").select("user_id").distinct()
     lock_i = c.where("_li").select("ip").distinct()

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.operators.replay import apply_table, highest_id, next_highest_id
+from stockledger.operators.replay import apply_typed, highest_id, typed_commands
 from stockledger.policy import STORED_TABLE, WRITABLE_COLUMNS
 from stockledger.schemas import TABLES
 from stockledger.sources.sinks import is_complete, publish
@@ -101,11 +101,12 @@ def run_apply_writes(spark: SparkSession, root: str, out: str, max_files_per_tri
             name, cols = STORED_TABLE[gateway_table], WRITABLE_COLUMNS[gateway_table]
             table, own = _version(t, out, name, versions.get(name)), due.where(F.col("table_name") == gateway_table)
             stock = name == "item_stock"
+            commands = typed_commands(own, TABLES[name], cols, stock)
             highest = None if stock else ids.get(name, None)
             if not stock:
                 highest = highest_id(table) if highest is None else highest
-                ids[name] = next_highest_id(own, TABLES[name], cols, highest)
-            publish(apply_table(table, own, TABLES[name], cols, stock, highest), f"{out}/tables/{name}/batch={batch_id}")
+                ids[name] = highest + commands.created.count()
+            publish(apply_typed(table, commands, TABLES[name], cols, stock, highest), f"{out}/tables/{name}/batch={batch_id}")
             versions[name] = batch_id
         last = accepted.agg(F.max(F.struct("ts", "seq")).alias("at")).first()["at"]
         publish(spark.createDataFrame([(last, changed, versions, ids)], _STEP), f"{out}/steps/batch={batch_id}")

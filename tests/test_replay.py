@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockledger.plans import access as A
 from stockledger.plans import writes as W
 from stockledger import schemas
-from stockledger.operators.replay import apply_table
+from stockledger.operators.replay import apply_table, typed_commands
 from stockledger.operators.requests import parse_requests
 from stockledger.policy import STORED_TABLE, WRITABLE_COLUMNS
 from stockledger.sources.tables import Tables
@@ -181,3 +181,20 @@ def test_ids_freed_by_a_delete_are_never_used_again(spark):
                            for f in schemas.TABLES["stock_items"]])
     out = apply_table(items, requests, schemas.TABLES["stock_items"], WRITABLE_COLUMNS["items"])
     assert {r.id: r.name for r in out.collect()} == {1: "c", 3: "d"}
+
+
+def test_payloads_are_decoded_once_before_the_replay(spark, capsys):
+    # made-up commands: one of each kind, and one insert that the table rejects
+    sent = [{"op": "insert", "values": [{"name": "a"}, {"name": "b"}]}, {"op": "insert", "values": [{"name": "c"}, 7]},
+            {"op": "update", "match": {"id": 1}, "values": {"name": "d"}}, {"op": "delete", "match": {"name": "b"}}]
+    rows = [(n, dt.datetime(2026, 1, 1), "POST", True, None, json.dumps({"token": "t", "table": "items", **c}))
+            for n, c in enumerate(sent)]
+    requests = parse_requests(spark.createDataFrame(rows, schemas.TABLES["gateway_requests"]))
+    typed = typed_commands(requests, schemas.TABLES["stock_items"], WRITABLE_COLUMNS["items"])
+    assert sorted(r.v_name for r in typed.created.collect()) == ["a", "b"]
+    assert [(r.seq, r.v_name) for r in typed.values.collect()] == [(2, "d")]
+    assert sorted((r.seq, r.m_id, r.m_name) for r in typed.matches.collect()) == [(2, 1, None), (3, None, "b")]
+    capsys.readouterr()
+    for part in typed:
+        part.explain()
+    assert "variant" not in capsys.readouterr().out
