@@ -158,7 +158,7 @@ def _segment_cuts(cmds: Commands, cols, immutable, keyed_stock: bool) -> list:
 
 def apply_typed(table: DataFrame, cmds: Commands, schema: T.StructType, cols,
                 keyed_stock: bool = False, highest: int | None = None) -> DataFrame:
-    """All of one table's decoded commands, in (ts, seq) order.
+    """All of one table's decoded commands, in (ts, seq) order; the caller stores the result.
 
     ``highest`` is the highest id ever used, where rows above the table's own
     highest one were deleted before.
@@ -173,10 +173,12 @@ def apply_typed(table: DataFrame, cmds: Commands, schema: T.StructType, cols,
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         seg = cmds.between(lo, hi)
         state = (apply_stock_table(state, seg) if keyed_stock
-                 else apply_id_table(state, M.between(new, lo, hi), seg, schema, cols)).checkpoint()
+                 else apply_id_table(state, M.between(new, lo, hi), seg, schema, cols))
+        if hi is not None:
+            state = state.checkpoint()
     return state
 
 
 def apply_table(table: DataFrame, cmds: DataFrame, schema: T.StructType, cols, keyed_stock: bool = False) -> DataFrame:
     """All of one table's commands, in (ts, seq) order."""
-    return apply_typed(table, typed_commands(cmds, schema, cols, keyed_stock), schema, cols, keyed_stock)
+    return apply_typed(table, typed_commands(cmds, schema, cols, keyed_stock), schema, cols, keyed_stock).checkpoint()
